@@ -23,3 +23,18 @@ IPV4 = r'^\d+\.\d+\.\d+\.\d+$'
 
 # First dotted quad in a text (the client of a web feature line).
 DOTTED_QUAD = r'(\d+\.\d+\.\d+\.\d+)'
+
+# Whitespace as Python's str.split() / str.strip() see it (ASCII whitespace,
+# the information separators and the Unicode space characters).
+PY_WS = r"[\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+
+# Allow-listed database statement: a user lookup by numeric id.
+ALLOWED_LOOKUP = r"^SELECT \* FROM users WHERE id\s*=\s*\d+\z"
+
+# Flat database line: ISO-8601 timestamp token, one space, the statement.
+FLAT_DB = (r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(?::\d{2}(?:[.,]\d+)?)?(?:Z|[+-]\d{2}(?::?\d{2})?)?) "
+           r"((?s).*)$")
+
+# Flat web line: ip, two-token time, method, url, version, status, size,
+# referrer, then the agent taking the rest.
+FLAT_WEB = r"^(\S+) (\S+ \S+) (\S+) (\S+) (\S+) (\d+) (\d+) (\S+) ((?s).*)$"
