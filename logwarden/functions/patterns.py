@@ -26,7 +26,8 @@ DOTTED_QUAD = r'(\d+\.\d+\.\d+\.\d+)'
 
 # Whitespace as Python's str.split() / str.strip() see it (ASCII whitespace,
 # the information separators and the Unicode space characters).
-PY_WS = r"[\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+PY_WS_CHARS = r"\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+PY_WS = f"[{PY_WS_CHARS}]"
 
 # Allow-listed database statement: a user lookup by numeric id.
 ALLOWED_LOOKUP = r"^SELECT \* FROM users WHERE id\s*=\s*\d+\z"
