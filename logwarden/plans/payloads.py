@@ -24,10 +24,9 @@ def class_counts(df: DataFrame, label: str = "label") -> DataFrame:
 def class_weights(df: DataFrame, label: str = "label") -> DataFrame:
     """Balanced class weights: N / (C x n_class)."""
     counts = class_counts(df, label)
-    totals = counts.agg(F.sum("n").alias("_N"), F.count(F.lit(1)).alias("_C"))
-    return (counts.crossJoin(totals)
-            .withColumn("weight", F.col("_N").cast("double") / (F.col("_C") * F.col("n")))
-            .drop("_N", "_C"))
+    total = counts.select(F.sum("n")).scalar()
+    classes = counts.select(F.count(F.lit(1))).scalar()
+    return counts.withColumn("weight", total.cast("double") / (classes * F.col("n")))
 
 
 def clean_payload_samples(spark: SparkSession, base_dir: str) -> DataFrame:
