@@ -1,0 +1,107 @@
+"""Keyed state functions for ``applyInPandasWithState``.
+
+Rows of a key reach the function unordered and possibly in several chunks;
+each function gathers them, sorts them by the arrival or time order, updates
+its state in vectorised numpy and emits one output row per input row.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql.streaming.state import GroupState
+
+MICROS_60S = 60_000_000
+
+
+def _gather(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    frames = [c for c in chunks if len(c)]
+    return pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
+
+
+def make_streak_state(order_col: str, out_cols: list[str]):
+    """State function for the failed-login streak per client in ``order_col``
+    order; state: the streak at the last event seen. Emits ``out_cols`` plus
+    ``count``."""
+
+    def streak_state(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = _gather(chunks)
+        if pdf.empty:
+            return
+        pdf = pdf.sort_values(order_col, kind="stable").reset_index(drop=True)
+        carry = int(state.get[0]) if state.exists else 0
+        status = pd.to_numeric(pdf["status"], errors="coerce")
+        hit = ((pdf["url"] == "/vulnerable_login") & (status == 200)).to_numpy()
+        run = np.cumsum(~hit)
+        within = pd.Series(hit.astype(np.int64)).groupby(run).cumsum().to_numpy()
+        streak = np.where(run == 0, carry + within, within).astype(np.int64)
+        state.update((int(streak[-1]),))
+        out = pdf[out_cols].copy()
+        out["count"] = streak
+        yield out
+
+    return streak_state
+
+
+def prior_hits_state(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Running count per (client, URL) in event_id order; counters never
+    expire. State: rows seen so far."""
+    pdf = _gather(chunks)
+    if pdf.empty:
+        return
+    pdf = pdf.sort_values("event_id", kind="stable").reset_index(drop=True)
+    seen = int(state.get[0]) if state.exists else 0
+    prior = seen + np.arange(len(pdf), dtype=np.int64)
+    state.update((seen + len(pdf),))
+    yield pd.DataFrame({"event_id": pdf["event_id"], "ip": pdf["ip"], "url": pdf["url"],
+                        "prior": prior, "count": prior + 1})
+
+
+def epoch_prior_hits_state(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """As :func:`prior_hits_state` per (client, URL, reset epoch); the state of
+    an epoch is dropped once a processing-time timeout fires after a later
+    epoch has started."""
+    if state.hasTimedOut:
+        state.remove()
+        return
+    pdf = _gather(chunks)
+    if pdf.empty:
+        return
+    pdf = pdf.sort_values("event_id", kind="stable").reset_index(drop=True)
+    seen = int(state.get[0]) if state.exists else 0
+    prior = seen + np.arange(len(pdf), dtype=np.int64)
+    state.update((seen + len(pdf),))
+    state.setTimeoutDuration(24 * 3600 * 1000)
+    yield pd.DataFrame({"event_id": pdf["event_id"], "ip": pdf["ip"], "url": pdf["url"],
+                        "epoch": pdf["epoch"], "prior": prior, "count": prior + 1})
+
+
+def trailing_requests_state(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Per source, requests in [ts - 60 s, ts] at or before each packet in
+    (ts, line_id) order. State: times (microseconds) of the source's requests
+    in the last 60 s before the newest packet seen, so it stays bounded."""
+    pdf = _gather(chunks)
+    if pdf.empty:
+        return
+    pdf = pdf.sort_values(["us", "line_id"], kind="stable").reset_index(drop=True)
+    kept = np.asarray(state.get[0], dtype=np.int64) if state.exists else np.zeros(0, dtype=np.int64)
+    us = pdf["us"].to_numpy(dtype=np.int64)
+    is_req = (pdf["type"] == "request").to_numpy()
+    req_times = np.concatenate([kept, us[is_req]])
+    upto = len(kept) + np.cumsum(is_req)
+    older = np.searchsorted(req_times, us - MICROS_60S, side="left")
+    count = (upto - older).astype(np.int64)
+    newest = int(us.max()) if not len(kept) else max(int(us.max()), int(kept.max()))
+    state.update((req_times[req_times >= newest - MICROS_60S].tolist(),))
+    out = pdf[["line_id", "ts", "src_ip", "type"]].copy()
+    out["count"] = count
+    yield out
+
+
+# Ship these functions to Python workers by value, so that executors need
+# only numpy and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
