@@ -65,3 +65,24 @@ def keyed_running_count(df: DataFrame, keys: Sequence[str], order: Sequence[Colu
                         bucket: Column, out: str = "count") -> DataFrame:
     """Per key, the 1-based position of each row in ``order``."""
     return keyed_streak(df, keys, order, bucket, F.lit(True), out)
+
+
+def running_max_before(df: DataFrame, order: Sequence[Column | str], bucket: Column, value: str,
+                       out: str) -> DataFrame:
+    """The largest ``value`` among all rows before each row in ``order``
+    (null for the first row), over the whole table.
+
+    Rows are scanned within buckets of ``bucket`` (non-decreasing in
+    ``order``); the maxima of earlier buckets come from a per-bucket summary
+    of one row per bucket.
+    """
+    within = (Window.partitionBy("_bkt").orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    local = (df.withColumn("_bkt", bucket)
+             .withColumn("_local", F.max(value).over(within)))
+    summary = local.groupBy("_bkt").agg(F.max(value).alias("_bmax"))
+    before = Window.orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.withColumn("_carry", F.max("_bmax").over(before)).select("_bkt", "_carry")
+    return (local.join(summary, "_bkt", "left")
+            .withColumn(out, F.greatest(F.col("_local"), F.col("_carry")))
+            .drop("_bkt", "_local", "_carry"))

@@ -31,16 +31,17 @@ def _extract(line: Column, pattern: str, idx: int) -> Column:
     return F.regexp_extract(line, pattern, idx)
 
 
-def parse_access_strict(web_access: DataFrame) -> DataFrame:
+def parse_access_strict(web_access: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Keep well-formed access lines with a valid time, typed.
 
-    Output: record_id, ip, ts, method, url, status, size, referrer, user_agent.
+    Output: record_id, ip, ts, method, url, status, size, referrer, user_agent
+    (plus the ``keep`` columns of the input).
     """
     p = patterns.ACCESS_STRICT
-    lines = (web_access.select("record_id", shipped_line(F.col("value")).alias("_line"))
+    lines = (web_access.select("record_id", *keep, shipped_line(F.col("value")).alias("_line"))
              .filter(F.col("_line").rlike(p)))
     parsed = lines.select(
-        "record_id",
+        "record_id", *keep,
         _extract(F.col("_line"), p, 1).alias("ip"),
         parse_access_time(_extract(F.col("_line"), p, 2)).alias("ts"),
         _extract(F.col("_line"), p, 3).alias("method"),

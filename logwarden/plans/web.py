@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwarden.functions.timefmt import utc_floor
 from logwarden.operators import web
 from logwarden.operators.enrich import technique_id
+from logwarden.operators.scan import running_max_before
 from logwarden.sources.tables import read_table
 
 
@@ -65,3 +67,21 @@ def client_threat_profile(spark: SparkSession, base_dir: str) -> DataFrame:
             .withColumn("burst_minutes", F.coalesce(F.col("_bursts"), F.lit(0)).cast("long"))
             .select("ip", "events", "max_streak", "brute_force", "suspicious", "bypass",
                     "burst_minutes", "first_seen", "last_seen"))
+
+
+def late_events(events: DataFrame, delay_seconds: int = 60) -> DataFrame:
+    """Arrival-order watermark: the newest event time among earlier arrivals
+    minus ``delay``; an event older than it is late. Late events are only
+    tagged, never dropped, so counters still see them. Needs ``shipped_at``
+    (non-decreasing in record_id) for bucketing the global scan."""
+    prior = running_max_before(events, [F.col("record_id")], utc_floor(F.col("shipped_at"), 3600), "ts",
+                               "_newest")
+    return (prior.withColumn("watermark", F.col("_newest") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS"))
+            .withColumn("late", F.coalesce(F.col("ts") < F.col("watermark"), F.lit(False)))
+            .drop("_newest"))
+
+
+def late_event_policy(spark: SparkSession, base_dir: str, delay_seconds: int = 60) -> DataFrame:
+    """Access events tagged late when older than the arrival-order watermark."""
+    events = web.parse_access_strict(read_table(spark, base_dir, "web_access"), keep=("shipped_at",))
+    return late_events(events, delay_seconds).select("record_id", "ts", "watermark", "late")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from logwarden.models import registry
 from logwarden.models.common import load_model, save_model
 from logwarden.models.web import (VoteFitter, fit_forest, fit_lr, fit_nb, fit_svm, svm_margin_prediction,
-                                  vote_expression, vote_setting_name)
+                                  training_frame, vote_setting_name)
 from logwarden.operators import metrics, sampling, web
 from logwarden.operators.text_features import fit_tfidf, stop_words, word_term_stages
 from logwarden.plans.features import labelled_v1, labelled_v2, naive_bayes_params
@@ -68,8 +68,8 @@ def search_vote(rows: DataFrame, fold_col: str, folds: list[int], settings: list
         train = rows.filter(F.col(fold_col) != f)
         test = rows.filter(F.col(fold_col) == f)
         featurizer = featurize(train)
-        ftrain = _prepared(featurizer, train).cache()
-        ftest = _prepared(featurizer, test).cache()
+        ftrain = training_frame(_prepared(featurizer, train))
+        ftest = training_frame(_prepared(featurizer, test))
         fitter = VoteFitter(ftrain, num_classes, balanced)
         members = fitter.fit(settings)
         scored = PipelineModel(fitter.scoring_stages(members)).transform(ftest)
@@ -85,11 +85,10 @@ def search_vote(rows: DataFrame, fold_col: str, folds: list[int], settings: list
 
 def fit_vote_model(rows: DataFrame, setting: dict, featurize, num_classes: int, balanced: bool) -> PipelineModel:
     featurizer = featurize(rows)
-    ftrain = _prepared(featurizer, rows).cache()
+    ftrain = training_frame(_prepared(featurizer, rows))
     fitter = VoteFitter(ftrain, num_classes, balanced)
     members = fitter.fit([setting])
-    model = fitter.vote_model(members, setting, featurizer)
-    return model
+    return fitter.vote_model(members, setting, featurizer)
 
 
 def _best(means: list[float]) -> int:
@@ -156,7 +155,7 @@ def train_web_svm_small(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = _holdout(labelled_v2(spark, base_dir))
     train, test = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
     featurizer = rich_featurizer(True, 100, True, 1)(train)
-    ftrain = _prepared(featurizer, train).cache()
+    ftrain = training_frame(_prepared(featurizer, train))
     classes = sorted(r[0] for r in ftrain.select(F.col("label").cast("int")).distinct().collect())
     member = fit_svm(ftrain, 1.0, classes, "svm_", balanced=True, calibrate=False)
     scored = PipelineModel(member.stages).transform(_prepared(featurizer, test))
@@ -213,7 +212,7 @@ def train_web_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = _holdout(labelled_v2(spark, base_dir))
     train, test = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
     featurizer = rich_featurizer(True)(train)
-    member = fit_lr(_prepared(featurizer, train).cache(), 1.0, "lr_", balanced=True, max_iter=1000)
+    member = fit_lr(training_frame(_prepared(featurizer, train)), 1.0, "lr_", balanced=True, max_iter=1000)
     scored = PipelineModel(member.stages).transform(_prepared(featurizer, test)) \
         .select(F.col("label").cast("int").alias("actual"), F.col("lr_pred").cast("int").alias("predicted"))
     present = sorted(r[0] for r in test.select(F.col("label").cast("int")).distinct().collect())
@@ -230,11 +229,11 @@ def cv_web_forest(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     for f in range(k):
         train, test = rows.filter(F.col("fold") != f), rows.filter(F.col("fold") == f)
         featurizer = rich_featurizer(True)(train)
-        member = fit_forest(_prepared(featurizer, train).cache(), 100, "rf_")
+        member = fit_forest(training_frame(_prepared(featurizer, train)), 100, "rf_")
         scored = PipelineModel(member.stages).transform(_prepared(featurizer, test))
         accs.append(float(scored.agg(F.avg((F.col("rf_pred") == F.col("label")).cast("double"))).first()[0] or 0.0))
     featurizer = rich_featurizer(True)(rows)
-    final = fit_forest(_prepared(featurizer, rows), 100, "rf_")
+    final = fit_forest(training_frame(_prepared(featurizer, rows)), 100, "rf_")
     save_model(PipelineModel(list(featurizer.stages) + final.stages), new_run_dir(spark, "web-forest"))
     rows.unpersist()
     per_fold = spark.createDataFrame([(str(f), a) for f, a in enumerate(accs)], "fold string, accuracy double")
@@ -252,7 +251,7 @@ def train_web_svm_v1(spark: SparkSession, base_dir: str) -> DataFrame:
     for f in range(4):
         train, test = rows.filter(F.col("fold") != f), rows.filter(F.col("fold") == f)
         featurizer = rich_featurizer(False, None, False, 1)(train)
-        ftrain = _prepared(featurizer, train).cache()
+        ftrain = training_frame(_prepared(featurizer, train))
         classes = sorted(r[0] for r in ftrain.select(F.col("label").cast("int")).distinct().collect())
         member = fit_svm(ftrain, 10.0, classes, "svm_", balanced=False, calibrate=False)
         scored = PipelineModel(member.stages).transform(_prepared(featurizer, test))
@@ -313,7 +312,7 @@ def soft_vote(spark: SparkSession, base_dir: str) -> DataFrame:
     train, test = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
     setting = {"svm_c": 1.0, "kernel": "linear", "alpha": 1.0, "lr_c": 1.0}
     featurizer = rich_featurizer(True)(train)
-    ftrain = _prepared(featurizer, train).cache()
+    ftrain = training_frame(_prepared(featurizer, train))
     fitter = VoteFitter(ftrain, V2_CLASSES, balanced=True)
     members = fitter.fit([setting])
     model = fitter.vote_model(members, setting, featurizer)
