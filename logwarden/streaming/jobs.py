@@ -16,7 +16,8 @@ from logwarden.models.flood import predict_flood
 from logwarden.operators import icmp, web
 from logwarden.operators.db import screen_statements
 from logwarden.operators.enrich import enrich_attack, technique_id
-from logwarden.operators.tagged import scoring_fields
+from logwarden.operators.tagged import decode_tagged, scoring_fields
+from logwarden.plans.tagged import ALERT_COLUMNS
 from logwarden.plans import flood_model, payload_models, web_models
 from logwarden.plans.db import db_statements
 from logwarden.plans.ingest import (ACCESS_EVENT_COLUMNS, PACKET_COLUMNS, STATEMENT_COLUMNS, access_events,
@@ -262,3 +263,54 @@ def stream_score_icmp(spark: SparkSession, base_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, "score-icmp")
     await_all(stream_score_icmp_job(spark, base_dir, out, ckpt, path))
     return spark.read.parquet(out).drop("date")
+
+
+# ---- rule detection on tagged lines --------------------------------------------
+
+def detect_rule_alerts_jobs(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
+                            max_files: int | None = None, available_now: bool = True) -> list[StreamingQuery]:
+    """Rule detection as streams: web lines keep a streak per client in state,
+    firewall lines the last minute of request times per source, database
+    lines need no state. Each type is its own query (one state function per
+    query) appending to ``alerts/event_type=<type>`` by date; rejected lines
+    go to ``rejected`` with their reason."""
+    decoded = decode_tagged(stream_table(spark, source_dir, "tagged_events", max_files))
+    accepted = decoded.filter(F.col("reason").isNull())
+    attack_map = read_table(spark, source_dir, "attack_map")
+    base = ["event_id", "received_at", "log_entry"]
+
+    web_rows = accepted.filter(F.col("event_type") == "nginx_log").select(*base, "ip", "url", "status", "referrer")
+    web_scored = web_rows.groupBy("ip").applyInPandasWithState(
+        state.make_streak_state("event_id", base + ["url", "status", "referrer"]),
+        "event_id long, received_at timestamp, log_entry string, url string, status int, referrer string, "
+        "count long", "streak long", "append", "NoTimeout")
+    web_alerts = web_scored.withColumn("prediction", web.web_label_name(
+        web.label_v2(F.col("count"), F.col("status"), F.col("referrer"), F.col("url")))).select(*base, "count", "prediction")
+
+    fw_rows = accepted.filter(F.col("event_type") == "firewall_log").select(
+        *base, F.col("fw.src_ip").alias("src_ip"), F.col("fw.type").alias("ptype"),
+        F.unix_micros("received_at").alias("us"))
+    fw_scored = fw_rows.groupBy("src_ip").applyInPandasWithState(
+        state.make_trailing_state(["us", "event_id"], base, type_col="ptype"),
+        "event_id long, received_at timestamp, log_entry string, count long", "times array<long>",
+        "append", "NoTimeout")
+    fw_alerts = fw_scored.withColumn("prediction", icmp.flood_prediction(F.col("count")))
+
+    db_alerts = accepted.filter(F.col("event_type") == "mysql_log").select(
+        *base, F.lit(None).cast("long").alias("count"), F.lit(None).cast("string").alias("prediction"))
+
+    queries = []
+    for kind, alerts in (("nginx_log", web_alerts), ("firewall_log", fw_alerts), ("mysql_log", db_alerts)):
+        enriched = enrich_attack(alerts, attack_map).withColumn("date", utc_date(F.col("received_at")))
+        queries.append(run_append(enriched, f"{out_dir}/alerts/event_type={kind}", f"{checkpoint}/{kind}",
+                                  ["date"], available_now))
+    rejected = decoded.filter(F.col("reason").isNotNull()).select("event_id", "message", "reason")
+    queries.append(run_append(rejected, f"{out_dir}/rejected", f"{checkpoint}/rejected", None, available_now))
+    return queries
+
+
+def detect_rule_alerts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream form of rule detection (final alerts, same rows as batch)."""
+    out, ckpt = _dirs(spark, "rule-alerts")
+    await_all(*detect_rule_alerts_jobs(spark, base_dir, out, ckpt))
+    return spark.read.parquet(f"{out}/alerts").select(*ALERT_COLUMNS)

@@ -80,26 +80,34 @@ def epoch_prior_hits_state(key, chunks: Iterator[pd.DataFrame], state: GroupStat
                         "epoch": pdf["epoch"], "prior": prior, "count": prior + 1})
 
 
-def trailing_requests_state(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per source, requests in [ts - 60 s, ts] at or before each packet in
-    (ts, line_id) order. State: times (microseconds) of the source's requests
-    in the last 60 s before the newest packet seen, so it stays bounded."""
-    pdf = _gather(chunks)
-    if pdf.empty:
-        return
-    pdf = pdf.sort_values(["us", "line_id"], kind="stable").reset_index(drop=True)
-    kept = np.asarray(state.get[0], dtype=np.int64) if state.exists else np.zeros(0, dtype=np.int64)
-    us = pdf["us"].to_numpy(dtype=np.int64)
-    is_req = (pdf["type"] == "request").to_numpy()
-    req_times = np.concatenate([kept, us[is_req]])
-    upto = len(kept) + np.cumsum(is_req)
-    older = np.searchsorted(req_times, us - MICROS_60S, side="left")
-    count = (upto - older).astype(np.int64)
-    newest = int(us.max()) if not len(kept) else max(int(us.max()), int(kept.max()))
-    state.update((req_times[req_times >= newest - MICROS_60S].tolist(),))
-    out = pdf[["line_id", "ts", "src_ip", "type"]].copy()
-    out["count"] = count
-    yield out
+def make_trailing_state(order_cols: list[str], out_cols: list[str], time_col: str = "us",
+                        type_col: str = "type"):
+    """State function for the trailing 60-second request count per source:
+    requests in [t - 60 s, t] at or before each row in ``order_cols`` order.
+    State: the source's request times (microseconds) in the last 60 s before
+    the newest row seen, so it stays bounded however long the stream runs."""
+
+    def trailing_state(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = _gather(chunks)
+        if pdf.empty:
+            return
+        pdf = pdf.sort_values(order_cols, kind="stable").reset_index(drop=True)
+        kept = np.asarray(state.get[0], dtype=np.int64) if state.exists else np.zeros(0, dtype=np.int64)
+        us = pdf[time_col].to_numpy(dtype=np.int64)
+        is_req = (pdf[type_col] == "request").to_numpy()
+        req_times = np.concatenate([kept, us[is_req]])
+        upto = len(kept) + np.cumsum(is_req)
+        older = np.searchsorted(req_times, us - MICROS_60S, side="left")
+        newest = int(us.max()) if not len(kept) else max(int(us.max()), int(kept.max()))
+        state.update((req_times[req_times >= newest - MICROS_60S].tolist(),))
+        out = pdf[out_cols].copy()
+        out["count"] = (upto - older).astype(np.int64)
+        yield out
+
+    return trailing_state
+
+
+trailing_requests_state = make_trailing_state(["us", "line_id"], ["line_id", "ts", "src_ip", "type"])
 
 
 # Ship these functions to Python workers by value, so that executors need
