@@ -110,3 +110,23 @@ def test_naive_bayes_parameters_closed_form(spark):
             prior, log_prob = params[(c, f)]
             assert prior == pytest.approx(math.log(n_c / len(DOCS)))
             assert log_prob == pytest.approx(math.log((s_cf + 1) / (s_c + n_features)))
+
+
+def test_random_fourier_features_approximate_rbf_kernel_and_persist(spark):
+    import numpy as np
+    from pyspark.ml import PipelineModel
+
+    from logwarden.models.web import RandomFourierFeatures
+    rng = np.random.RandomState(0)
+    points = rng.normal(size=(6, 5)) * 0.3
+    df = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "i int, x array<double>") \
+        .select("i", array_to_vector("x").alias("features"))
+    stage = RandomFourierFeatures(inputCol="features", outputCol="z", gamma=0.5, dimension=4000, inputDim=5, seed=3)
+    path = new_run_dir(spark, "test-rff")
+    PipelineModel([stage]).write().overwrite().save(path)
+    z = {r["i"]: np.array(r["z"]) for r in
+         PipelineModel.load(path).transform(df).select("i", vector_to_array("z").alias("z")).collect()}
+    for a in range(6):
+        for b in range(6):
+            exact = math.exp(-0.5 * float(np.sum((points[a] - points[b]) ** 2)))
+            assert float(z[a] @ z[b]) == pytest.approx(exact, abs=0.08)
