@@ -31,13 +31,14 @@ def holdout(df: DataFrame, key_cols: Sequence[str], test_share: float = 0.3, see
 
 def _rank_within(df: DataFrame, keys: Sequence[str], seed: int, tiebreak: Sequence[str]) -> DataFrame:
     # Rank rows in hash order within each key. The scan is bucketed by the
-    # hash's top bits, so a large class is ranked by many tasks.
+    # hash's top 20 bits, so a large class is ranked by up to a million tasks
+    # of bounded size.
     h = F.conv(F.substring(F.md5(F.concat_ws("\u0001", F.lit(str(seed)),
                                              *[F.col(c).cast("string") for c in tiebreak])), 1, 8),
                16, 10).cast("long")
     ranked = df.withColumn("_h", h)
     return keyed_running_count(ranked, list(keys), [F.col("_h")] + [F.col(c) for c in tiebreak],
-                               F.shiftright(F.col("_h"), 20), out="_rank").drop("_h")
+                               F.shiftright(F.col("_h"), 12), out="_rank").drop("_h")
 
 
 def stratified_folds(df: DataFrame, label: str, k: int = 4, seed: int = 0,

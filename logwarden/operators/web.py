@@ -15,6 +15,8 @@ from logwarden.functions.timefmt import parse_access_time, utc_floor, utc_minute
 from logwarden.operators.scan import keyed_streak
 
 LOGIN_URL = "/vulnerable_login"
+# Width of the time buckets of per-client scans.
+STREAK_BUCKET_SECONDS = 60
 SUSPICIOUS_STATUSES = (500, 403, 404, 405)
 
 # Web detector classes, by label id.
@@ -124,11 +126,12 @@ def failed_login_streak(events: DataFrame, key: str = "ip", order: tuple = ("ts"
     """Per client, in ``order``: consecutive failed logins up to and including
     each event; any other event resets it to 0. No time limit.
 
-    The scan is bucketed by UTC hour of ``ts`` so a single hot client is
-    spread over many tasks (see :mod:`logwarden.operators.scan`).
+    The scan is bucketed by UTC minute of ``ts``: a task holds one client's
+    minute of traffic, however much of the table that client sends (see
+    :mod:`logwarden.operators.scan`).
     """
     if bucket is None:
-        bucket = utc_floor(F.col("ts"), 3600)
+        bucket = utc_floor(F.col("ts"), STREAK_BUCKET_SECONDS)
     return keyed_streak(events, [key], [F.col(c) for c in order], bucket,
                         is_failed_login(F.col("url"), F.col("status")), out)
 

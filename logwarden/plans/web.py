@@ -73,8 +73,9 @@ def late_events(events: DataFrame, delay_seconds: int = 60) -> DataFrame:
     """Arrival-order watermark: the newest event time among earlier arrivals
     minus ``delay``; an event older than it is late. Late events are only
     tagged, never dropped, so counters still see them. Needs ``shipped_at``
-    (non-decreasing in record_id) for bucketing the global scan."""
-    prior = running_max_before(events, [F.col("record_id")], utc_floor(F.col("shipped_at"), 3600), "ts",
+    (non-decreasing in record_id) for bucketing the global scan into
+    one-second slices of arrival."""
+    prior = running_max_before(events, [F.col("record_id")], utc_floor(F.col("shipped_at"), 1), "ts",
                                "_newest")
     return (prior.withColumn("watermark", F.col("_newest") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS"))
             .withColumn("late", F.coalesce(F.col("ts") < F.col("watermark"), F.lit(False)))
