@@ -18,10 +18,15 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "logwarden", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the package's recommended settings."""
+                  app_name: str = "logwarden", extra: dict | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
+    """Create (or reuse) a session with the package's recommended settings.
+    ``driver_memory`` applies only when this call starts the JVM (local
+    mode keeps all data in the driver)."""
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
+    if driver_memory:
+        conf["spark.driver.memory"] = driver_memory
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.sql.session.timeZone"] = "UTC"
     conf.update(extra or {})

@@ -314,3 +314,28 @@ def detect_rule_alerts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, "rule-alerts")
     await_all(*detect_rule_alerts_jobs(spark, base_dir, out, ckpt))
     return spark.read.parquet(f"{out}/alerts").select(*ALERT_COLUMNS)
+
+
+def reset_prior_hits_job(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
+                         max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Live per-(client, URL) counters with operator resets: rows carry the
+    number of resets at or before their arrival (their epoch) and count per
+    (client, URL) within it; a newer epoch replaces the finished epoch's
+    counter in state."""
+    from logwarden.plans.tagged import MAX_INLINE_RESETS, reset_epoch
+    resets = read_table(spark, source_dir, "counter_resets")
+    if resets.limit(MAX_INLINE_RESETS + 1).count() > MAX_INLINE_RESETS:
+        raise ValueError(f"more than {MAX_INLINE_RESETS} counter resets")
+    times = [r["reset_at"] for r in resets.select("reset_at").collect()]
+    rows = (scoring_fields(stream_table(spark, source_dir, "tagged_events", max_files))
+            .withColumn("epoch", reset_epoch(F.col("received_at"), times)))
+    counted = rows.select("event_id", "ip", "url", "epoch").groupBy("ip", "url").applyInPandasWithState(
+        state.epoch_prior_hits_state, "event_id long, ip string, url string, epoch int, prior long, count long",
+        "epoch long, seen long", "append", "NoTimeout")
+    return run_append(counted, out_dir, checkpoint, available_now=available_now)
+
+
+def stream_reset_prior_hits(spark: SparkSession, base_dir: str) -> DataFrame:
+    out, ckpt = _dirs(spark, "reset-prior-hits")
+    await_all(reset_prior_hits_job(spark, base_dir, out, ckpt))
+    return spark.read.parquet(out).select("event_id", "ip", "url", "epoch", "prior", "count")

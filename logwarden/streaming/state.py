@@ -62,22 +62,21 @@ def prior_hits_state(key, chunks: Iterator[pd.DataFrame], state: GroupState) ->
 
 
 def epoch_prior_hits_state(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """As :func:`prior_hits_state` per (client, URL, reset epoch); the state of
-    an epoch is dropped once a processing-time timeout fires after a later
-    epoch has started."""
-    if state.hasTimedOut:
-        state.remove()
-        return
+    """Running count per (client, URL) within the reset epoch, in event_id
+    order. State: (epoch, rows seen in it); a row of a newer epoch replaces
+    the finished epoch's counter, so nothing of old epochs is kept."""
     pdf = _gather(chunks)
     if pdf.empty:
         return
     pdf = pdf.sort_values("event_id", kind="stable").reset_index(drop=True)
-    seen = int(state.get[0]) if state.exists else 0
-    prior = seen + np.arange(len(pdf), dtype=np.int64)
-    state.update((seen + len(pdf),))
-    state.setTimeoutDuration(24 * 3600 * 1000)
+    epoch0, seen0 = (int(state.get[0]), int(state.get[1])) if state.exists else (-1, 0)
+    epochs = pdf["epoch"].to_numpy(dtype=np.int64)
+    within = pd.Series(np.ones(len(pdf), dtype=np.int64)).groupby(epochs).cumsum().to_numpy() - 1
+    prior = np.where(epochs == epoch0, seen0 + within, within).astype(np.int64)
+    last_epoch = int(epochs[-1])
+    state.update((last_epoch, int(prior[-1]) + 1))
     yield pd.DataFrame({"event_id": pdf["event_id"], "ip": pdf["ip"], "url": pdf["url"],
-                        "epoch": pdf["epoch"], "prior": prior, "count": prior + 1})
+                        "epoch": pdf["epoch"].astype(np.int32), "prior": prior, "count": prior + 1})
 
 
 def make_trailing_state(order_cols: list[str], out_cols: list[str], time_col: str = "us",

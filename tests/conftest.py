@@ -15,7 +15,8 @@ def spark():
     from logwarden.session import RECOMMENDED_CONF
     builder = (SparkSession.builder.master("local[4]").appName("logwarden-tests")
                .config("spark.sql.shuffle.partitions", "4")
-               .config("spark.sql.session.timeZone", "UTC"))
+               .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.driver.memory", "6g"))
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     session = builder.getOrCreate()

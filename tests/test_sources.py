@@ -47,3 +47,16 @@ def test_jsonl_and_partitioned_alerts(spark, scratch):
     sinks.write_jsonl(df, f"{scratch}/jsonl")
     text = "".join(open(p).read() for p in glob.glob(f"{scratch}/jsonl/*.json"))
     assert '"mitre_id":null' in text
+
+
+def test_topic_records_decode_and_shipper_envelope(spark):
+    from logwarden.sources import topics
+    # Connector-shaped rows, made up for the test.
+    raw = spark.createDataFrame([("nginx-logs", 0, 7, bytearray(b"1.2.3.4 - - [x]"))],
+                                "topic string, partition int, offset long, value binary")
+    assert topics.decode_records(raw).first()["value"] == "1.2.3.4 - - [x]"
+    records = spark.createDataFrame(
+        [('{"@timestamp": "2026-02-02T03:11:19.066Z", "message": "a line", "log": {"file": {"path": "/x.log"}}}',),
+         ("plain line",), ('{"message": "no path"}',), ("{cut",)], "value string")
+    got = [(r["message"], r["path"]) for r in topics.unwrap_shipper(records).collect()]
+    assert got == [("a line", "/x.log"), ("plain line", None), ("no path", None), ("{cut", None)]
