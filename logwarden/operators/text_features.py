@@ -111,17 +111,24 @@ def term_counts(docs: DataFrame, id_col: str, terms_col: str = "terms") -> DataF
             .groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf")))
 
 
-def tfidf_long(docs: DataFrame, id_col: str, vocab: DataFrame, terms_col: str = "terms") -> DataFrame:
+def tfidf_long(docs: DataFrame, id_col: str, vocab: DataFrame, terms_col: str = "terms",
+               vocab_bound: int | None = None) -> DataFrame:
     """Normalised TF-IDF weights of vocabulary terms in long form:
-    (id, term, rank, weight). The vocabulary is broadcast when it is small."""
-    from logwarden.operators.enrich import small_side
+    (id, term, rank, weight), document frequencies taken over ``docs``.
+
+    The vocabulary is broadcast when ``vocab_bound`` (its largest possible
+    size, e.g. k) is known to be small; otherwise the join is left to
+    adaptive execution."""
+    from logwarden.operators.enrich import BROADCAST_MAX_ROWS
     n_docs = docs.select(F.count(F.lit(1))).scalar()
     tf = term_counts(docs, id_col, terms_col)
     dfreq = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     vocab_idf = (vocab.select("term", "rank").join(dfreq, "term", "left")
-                 .withColumn("idf", F.log((1.0 + n_docs) / (1.0 + F.coalesce(F.col("df"), F.lit(0)))) + 1.0))
-    raw = tf.join(small_side(vocab_idf.select("term", "rank", "idf")), "term") \
-        .withColumn("raw", F.col("tf") * F.col("idf"))
+                 .withColumn("idf", F.log((1.0 + n_docs) / (1.0 + F.coalesce(F.col("df"), F.lit(0)))) + 1.0)
+                 .select("term", "rank", "idf"))
+    if vocab_bound is not None and vocab_bound <= BROADCAST_MAX_ROWS:
+        vocab_idf = F.broadcast(vocab_idf)
+    raw = tf.join(vocab_idf, "term").withColumn("raw", F.col("tf") * F.col("idf"))
     norm = Window.partitionBy(id_col)
     return raw.withColumn("weight", F.col("raw") / F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(norm))) \
         .select(id_col, "term", "rank", "weight")

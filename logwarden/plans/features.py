@@ -25,6 +25,13 @@ def web_terms(docs: DataFrame, n_max: int = 2, stop: bool = True) -> DataFrame:
     return tf.apply_stages(docs, stages)
 
 
+def materialized_terms(docs: DataFrame, n_max: int, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Terms per record, written once to the shared checkpoint folder: the
+    vocabulary, document frequencies and weights all read them, and the
+    parse and streak behind them are not recomputed for each."""
+    return web_terms(docs, n_max).select("record_id", "terms", *extra).checkpoint(eager=True)
+
+
 def word_ngrams(spark: SparkSession, base_dir: str, n_max: int = 2) -> DataFrame:
     """Lower-case word n-grams without stop words of each labelled record."""
     return web_terms(labelled_v2(spark, base_dir), n_max).select("record_id", "terms")
@@ -37,9 +44,9 @@ def top_vocabulary(spark: SparkSession, base_dir: str, k: int = 5000, n_max: int
 
 
 def _weights(docs: DataFrame, k: int, n_max: int) -> DataFrame:
-    terms = web_terms(docs, n_max).select("record_id", "terms")
+    terms = materialized_terms(docs, n_max)
     vocab = tf.top_vocabulary(terms, k)
-    return tf.tfidf_long(terms, "record_id", vocab)
+    return tf.tfidf_long(terms, "record_id", vocab, vocab_bound=k)
 
 
 def tfidf_weights(spark: SparkSession, base_dir: str, k: int = 5000, n_max: int = 2) -> DataFrame:
@@ -51,12 +58,12 @@ def count_vectors_long(docs: DataFrame, k: int, n_max: int) -> DataFrame:
     """Model input vectors in long form: TF-IDF weights at the vocabulary
     ranks, then the raw streak count at index k (non-zero entries only).
     Also returns the vocabulary size k as a scalar-subquery column."""
-    terms = web_terms(docs, n_max).select("record_id", "terms")
-    vocab = tf.top_vocabulary(terms, k)
+    terms = materialized_terms(docs, n_max, ("count",))
+    vocab = tf.top_vocabulary(terms, k).checkpoint(eager=True)
     size = vocab.select(F.count(F.lit(1)).cast("int")).scalar()
-    weights = tf.tfidf_long(terms, "record_id", vocab).select(
+    weights = tf.tfidf_long(terms, "record_id", vocab, vocab_bound=k).select(
         "record_id", F.col("rank").alias("idx"), F.col("weight").alias("value"))
-    counts = docs.filter(F.col("count") != 0).select(
+    counts = terms.filter(F.col("count") != 0).select(
         "record_id", size.alias("idx"), F.col("count").cast("double").alias("value"))
     return weights.unionByName(counts), size
 
@@ -70,6 +77,7 @@ def count_feature_vectors(spark: SparkSession, base_dir: str, k: int = 5000, n_m
 def naive_bayes_params(docs: DataFrame, k: int = 100, n_max: int = 1, alpha: float = 1.0) -> DataFrame:
     """Multinomial naive Bayes parameters from long-form count vectors:
     (label, idx, prior, log_prob)."""
+    docs = docs.select("record_id", "logs", "count", "label").checkpoint(eager=True)
     vectors, size = count_vectors_long(docs, k, n_max)
     n_features = size + 1
     labelled = vectors.join(docs.select("record_id", "label"), "record_id")

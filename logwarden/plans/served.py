@@ -10,7 +10,7 @@ from logwarden.models import registry
 from logwarden.models.common import load_model
 from logwarden.models.flood import predict_flood
 from logwarden.operators import web
-from logwarden.operators.enrich import TECHNIQUE_COLUMNS, enrich_attack
+from logwarden.operators.enrich import enrich_attack
 from logwarden.operators.scan import keyed_streak
 from logwarden.operators.tagged import decode_tagged
 from logwarden.operators.trailing import trailing_count

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from logwarden.models import registry
 from logwarden.models.common import load_model, save_model
-from logwarden.models.web import (VoteFitter, fit_forest, fit_lr, fit_nb, fit_svm, svm_margin_prediction,
+from logwarden.models.web import (VoteFitter, fit_forest, fit_lr, fit_svm, svm_margin_prediction,
                                   training_frame, vote_setting_name)
 from logwarden.operators import metrics, sampling, web
 from logwarden.operators.text_features import fit_tfidf, stop_words, word_term_stages
@@ -166,8 +166,7 @@ def train_web_svm_small(spark: SparkSession, base_dir: str) -> DataFrame:
 def train_web_bayes_small(spark: SparkSession, base_dir: str) -> DataFrame:
     """Naive Bayes (alpha 1) on small features plus count; confusion matrix
     of the 30% holdout over labels 0-3."""
-    from logwarden.plans.features import count_vectors_long
-    rows = _holdout(labelled_v2(spark, base_dir))
+    rows = _holdout(labelled_v2(spark, base_dir)).checkpoint(eager=True)
     train = rows.filter(F.col("split") == "train")
     test = rows.filter(F.col("split") == "test")
     params = naive_bayes_params(train, 100, 1, 1.0)

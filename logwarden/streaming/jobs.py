@@ -14,7 +14,6 @@ from logwarden.functions.timefmt import utc_date
 from logwarden.models.common import load_model
 from logwarden.models.flood import predict_flood
 from logwarden.operators import icmp, web
-from logwarden.operators.db import screen_statements
 from logwarden.operators.enrich import enrich_attack, technique_id
 from logwarden.operators.tagged import decode_tagged, scoring_fields
 from logwarden.plans.tagged import ALERT_COLUMNS
