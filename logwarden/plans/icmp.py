@@ -111,3 +111,9 @@ def flood_rule_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def flood_rule_confusion(spark: SparkSession, base_dir: str) -> DataFrame:
     """Zero-filled confusion matrix of the flood rule on validation packets."""
     return metrics.confusion(_validation_rule_rows(spark, base_dir), [0, 1])
+
+
+def store_flood_alerts(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    """Write flood alerts as Parquet partitioned by UTC date."""
+    from logwarden.sources.sinks import write_by_date
+    write_by_date(flood_alerts(spark, base_dir), out_dir)

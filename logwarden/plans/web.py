@@ -86,3 +86,13 @@ def late_event_policy(spark: SparkSession, base_dir: str, delay_seconds: int = 6
     """Access events tagged late when older than the arrival-order watermark."""
     events = web.parse_access_strict(read_table(spark, base_dir, "web_access"), keep=("shipped_at",))
     return late_events(events, delay_seconds).select("record_id", "ts", "watermark", "late")
+
+
+def write_web_labels(spark: SparkSession, base_dir: str, out_dir: str, scheme: str = "v2") -> None:
+    """Write a labelled training set as CSV with a header: ``logs, label``
+    (first scheme) or ``logs, count, label`` (served scheme)."""
+    from logwarden.sources.sinks import write_csv
+    if scheme == "v1":
+        write_csv(build_web_labels_v1(spark, base_dir).select("logs", "label"), out_dir)
+    else:
+        write_csv(build_web_labels_v2(spark, base_dir).select("logs", "count", "label"), out_dir)

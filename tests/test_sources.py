@@ -60,3 +60,17 @@ def test_topic_records_decode_and_shipper_envelope(spark):
          ("plain line",), ('{"message": "no path"}',), ("{cut",)], "value string")
     got = [(r["message"], r["path"]) for r in topics.unwrap_shipper(records).collect()]
     assert got == [("a line", "/x.log"), ("plain line", None), ("no path", None), ("{cut", None)]
+
+
+def test_job_outputs_are_written(spark, sf001, scratch):
+    from logwarden.plans import icmp, tagged, web
+    web.write_web_labels(spark, sf001, f"{scratch}/labels_v2")
+    header = open(glob.glob(f"{scratch}/labels_v2/*.csv")[0]).readline().strip()
+    assert header == "logs,count,label"
+    icmp.store_flood_alerts(spark, sf001, f"{scratch}/floods")
+    assert glob.glob(f"{scratch}/floods/date=2026-*")
+    tagged.store_rule_alerts(spark, sf001, f"{scratch}/alerts")
+    assert glob.glob(f"{scratch}/alerts/alerts/date=*/event_type=nginx_log")
+    total = spark.read.parquet(f"{scratch}/alerts/alerts").count() + spark.read.parquet(f"{scratch}/alerts/rejected").count()
+    assert total == spark.read.parquet(f"{sf001}/tagged_events.parquet").count()
+    assert spark.read.json(f"{scratch}/alerts/alerts_jsonl").count() == spark.read.parquet(f"{scratch}/alerts/alerts").count()
