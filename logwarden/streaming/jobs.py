@@ -20,8 +20,7 @@ from logwarden.plans.tagged import ALERT_COLUMNS
 from logwarden.plans import flood_model, payload_models, web_models
 from logwarden.plans.db import db_statements
 from logwarden.plans.ingest import (ACCESS_EVENT_COLUMNS, PACKET_COLUMNS, STATEMENT_COLUMNS, access_events,
-                                    access_quarantine, capture_packets_with_sensor, tagged_db, tagged_icmp,
-                                    tagged_web)
+                                    capture_packets_with_sensor, tagged_db, tagged_icmp, tagged_web, web_records)
 from logwarden.operators.db import flat_db_line
 from logwarden.session import new_run_dir
 from logwarden.sources.tables import read_table, stream_table
@@ -40,15 +39,17 @@ def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 def ingest_web_job(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                    max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Shipped proxy records to typed events, quarantine and flat lines."""
+    """Shipped proxy records to typed events, quarantine and flat lines; each
+    micro-batch is parsed once."""
     records = stream_table(spark, source_dir, "web_access", max_files)
+    ok = F.col("reason").isNull()
     tables = {
-        "events": lambda b: access_events(b).select(*ACCESS_EVENT_COLUMNS),
-        "quarantine": access_quarantine,
-        "flat": lambda b: access_events(b).select(
-            "record_id", web.flat_web_line(access_events(b)).alias("flat")),
+        "events": lambda b: b.filter(ok).select(*ACCESS_EVENT_COLUMNS),
+        "quarantine": lambda b: b.filter(~ok).select("record_id", "reason"),
+        "flat": lambda b: b.filter(ok).select("record_id", web.flat_web_line(b).alias("flat")),
     }
-    return run_tables(records, out_dir, checkpoint, tables, available_now=available_now)
+    return run_tables(records, out_dir, checkpoint, tables, available_now=available_now,
+                      prepare=lambda b: web.parse_access_loose(web_records(b), keep_unmatched=True))
 
 
 def ingest_db_job(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
@@ -56,11 +57,10 @@ def ingest_db_job(spark: SparkSession, source_dir: str, out_dir: str, checkpoint
     """Database general-log records to executed statements and flat lines."""
     records = stream_table(spark, source_dir, "db_log", max_files)
     tables = {
-        "statements": lambda b: db_statements(b).select(*STATEMENT_COLUMNS),
-        "flat": lambda b: db_statements(b).select(
-            "record_id", flat_db_line(F.col("ts_text"), F.col("sql_query")).alias("flat")),
+        "statements": lambda b: b.select(*STATEMENT_COLUMNS),
+        "flat": lambda b: b.select("record_id", flat_db_line(F.col("ts_text"), F.col("sql_query")).alias("flat")),
     }
-    return run_tables(records, out_dir, checkpoint, tables, available_now=available_now)
+    return run_tables(records, out_dir, checkpoint, tables, available_now=available_now, prepare=db_statements)
 
 
 def ingest_icmp_job(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
@@ -69,13 +69,12 @@ def ingest_icmp_job(spark: SparkSession, source_dir: str, out_dir: str, checkpoi
     of echo lines whose grammar fails."""
     lines = stream_table(spark, source_dir, "icmp_capture", max_files)
     tables = {
-        "packets": lambda b: capture_packets_with_sensor(b).filter(F.col("parse_ok"))
-        .select(*PACKET_COLUMNS).withColumn("date", utc_date(F.col("ts"))),
-        "quarantine": lambda b: capture_packets_with_sensor(b).filter(~F.col("parse_ok"))
-        .select("line_id", F.lit("echo_grammar").alias("reason")),
+        "packets": lambda b: b.filter(F.col("parse_ok")).select(*PACKET_COLUMNS)
+        .withColumn("date", utc_date(F.col("ts"))),
+        "quarantine": lambda b: b.filter(~F.col("parse_ok")).select("line_id", F.lit("echo_grammar").alias("reason")),
     }
     return run_tables(lines, out_dir, checkpoint, tables, partition_by={"packets": ["date"]},
-                      available_now=available_now)
+                      available_now=available_now, prepare=capture_packets_with_sensor)
 
 
 def _run_and_read(spark: SparkSession, name: str, job, base_dir: str, table: str, columns: list[str]):
