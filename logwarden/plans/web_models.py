@@ -102,18 +102,17 @@ def _v2_group_folds(rows: DataFrame, k: int) -> DataFrame:
 def ensemble_search(spark: SparkSession, rows: DataFrame, k_folds: int):
     """Random search of the served ensemble over client-grouped folds:
     (settings, per-fold accuracies, winner index)."""
-    folded = _v2_group_folds(rows, k_folds).cache()
+    folded = _v2_group_folds(rows, k_folds).checkpoint(eager=True)
     settings = drawn_settings(ENSEMBLE_SPACE)
     scores = search_vote(folded, "fold", list(range(k_folds)), settings, rich_featurizer(True),
                          V2_CLASSES, balanced=True)
     means = [sum(s) / len(s) for s in scores]
-    folded.unpersist()
     return settings, scores, _best(means)
 
 
 def train_ensemble(spark: SparkSession, base_dir: str):
     """Search, refit the winner on all rows, save. Returns (fold report, path)."""
-    rows = labelled_v2(spark, base_dir).cache()
+    rows = labelled_v2(spark, base_dir).checkpoint(eager=True)
     settings, scores, best = ensemble_search(spark, rows, 4)
     model = fit_vote_model(rows, settings[best], rich_featurizer(True), V2_CLASSES, balanced=True)
     path = save_model(model, new_run_dir(spark, "web-ensemble"))
@@ -121,7 +120,6 @@ def train_ensemble(spark: SparkSession, base_dir: str):
     name = vote_setting_name(settings[best])
     report = spark.createDataFrame([(j, name, acc) for j, acc in enumerate(scores[best])],
                                    "fold int, setting string, accuracy double")
-    rows.unpersist()
     return report, path
 
 
@@ -141,7 +139,7 @@ def _holdout(rows: DataFrame) -> DataFrame:
 
 def train_web_ensemble_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
     """Served recipe on a 70/30 holdout with a 3-fold search on the training part."""
-    rows = _holdout(labelled_v2(spark, base_dir)).cache()
+    rows = _holdout(labelled_v2(spark, base_dir)).checkpoint(eager=True)
     train = rows.filter(F.col("split") == "train")
     test = rows.filter(F.col("split") == "test")
     settings, _, best = ensemble_search(spark, train, 3)
@@ -223,7 +221,7 @@ def cv_web_forest(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """Class-balanced random forest (100 trees) on rich features plus count
     under shuffled stratified 5-fold cross-validation; the model refitted on
     all rows is saved."""
-    rows = sampling.stratified_folds(labelled_v2(spark, base_dir), "label", k, SEED).cache()
+    rows = sampling.stratified_folds(labelled_v2(spark, base_dir), "label", k, SEED).checkpoint(eager=True)
     accs = []
     for f in range(k):
         train, test = rows.filter(F.col("fold") != f), rows.filter(F.col("fold") == f)
@@ -234,13 +232,12 @@ def cv_web_forest(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     featurizer = rich_featurizer(True)(rows)
     final = fit_forest(training_frame(_prepared(featurizer, rows)), 100, "rf_")
     save_model(PipelineModel(list(featurizer.stages) + final.stages), new_run_dir(spark, "web-forest"))
-    rows.unpersist()
     per_fold = spark.createDataFrame([(str(f), a) for f, a in enumerate(accs)], "fold string, accuracy double")
     return metrics.fold_summary(per_fold)
 
 
 def _v1_folds(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sampling.stratified_folds(labelled_v1(spark, base_dir), "label", 4).cache()
+    return sampling.stratified_folds(labelled_v1(spark, base_dir), "label", 4).checkpoint(eager=True)
 
 
 def train_web_svm_v1(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -257,7 +254,6 @@ def train_web_svm_v1(spark: SparkSession, base_dir: str) -> DataFrame:
         acc = scored.agg(F.avg((svm_margin_prediction("svm_", classes) == F.col("label")).cast("double"))).first()[0]
         out.append((f, float(acc or 0.0)))
         ftrain.unpersist()
-    rows.unpersist()
     return spark.createDataFrame(out, "fold int, accuracy double")
 
 
@@ -268,7 +264,6 @@ def train_web_vote_v1(spark: SparkSession, base_dir: str) -> DataFrame:
     setting = {"svm_c": 10.0, "kernel": "linear", "alpha": 1.0}
     scores = search_vote(rows, "fold", [0, 1, 2, 3], [setting], rich_featurizer(False, None, False, 1),
                          V1_CLASSES, balanced=False)
-    rows.unpersist()
     return spark.createDataFrame([(f, a) for f, a in enumerate(scores[0])], "fold int, accuracy double")
 
 
@@ -282,7 +277,6 @@ def tune_web_vote_grid_v1(spark: SparkSession, base_dir: str) -> DataFrame:
     means = [sum(s) / len(s) for s in scores]
     best = _best(means)
     fit_vote_model(rows, settings[best], featurize, V1_CLASSES, balanced=False)
-    rows.unpersist()
     return spark.createDataFrame(
         [(s["svm_c"], s["kernel"], s["alpha"], m, i == best) for i, (s, m) in enumerate(zip(settings, means))],
         "svm_c double, kernel string, alpha double, mean_accuracy double, best boolean")
@@ -292,13 +286,12 @@ def tune_web_vote_random_v1(spark: SparkSession, base_dir: str) -> DataFrame:
     """First scheme: 20 drawn settings of the three-member vote, folds
     grouped by client."""
     rows = labelled_v1(spark, base_dir).withColumn("grp", sampling.first_dotted_quad(F.col("logs")))
-    folded = sampling.group_folds(rows, "grp", 4).cache()
+    folded = sampling.group_folds(rows, "grp", 4).checkpoint(eager=True)
     settings = drawn_settings(ENSEMBLE_SPACE)
     scores = search_vote(folded, "fold", [0, 1, 2, 3], settings, rich_featurizer(False, 5000, True, 2),
                          V1_CLASSES, balanced=True)
     means = [sum(s) / len(s) for s in scores]
     best = _best(means)
-    folded.unpersist()
     return spark.createDataFrame([(vote_setting_name(s), m, i == best)
                                   for i, (s, m) in enumerate(zip(settings, means))],
                                  "setting string, mean_accuracy double, best boolean")
