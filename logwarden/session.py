@@ -8,11 +8,14 @@ from pyspark.sql import SparkSession
 
 # Settings every job of this package assumes: adaptive execution for runtime
 # re-planning (broadcast of small sides it has measured, split of skewed join
-# partitions) and no web UI.
+# partitions), no web UI, and whole-stage code no larger than the JVM's JIT
+# limit (8000 bytes): a parser with many regex fields otherwise generates one
+# method the JIT refuses to compile, and runs interpreted several times slower.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.ui.enabled": "false",
 }
 

@@ -70,12 +70,27 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+# Small fixed tables used as lookups; never spread.
+DIMENSIONS = ("attack_map", "counter_resets")
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one raw table in batch, with its declared schema when known."""
+    """Read one raw table in batch, with its declared schema when known.
+
+    Parsing raw lines is CPU-bound. When a table arrives in fewer input
+    splits than the cluster has cores (a small file, one row group), its rows
+    are first spread round-robin over all cores; a large table already has
+    many splits and is read as is.
+    """
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(base_dir, name))
+    df = reader.parquet(table_path(base_dir, name))
+    if name not in DIMENSIONS:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str,
