@@ -44,3 +44,20 @@ def test_script_statements_are_scored_as_scripting(spark, sf001):
     scripts = scored.filter(F.col("statement").contains("<script"))
     share = scripts.agg(F.avg((F.col("predicted_label") == "Cross-Site Scripting").cast("double"))).first()[0]
     assert scripts.count() > 0 and share >= 0.9
+
+
+def test_web_scoring_agrees_with_rules(spark, sf001):
+    from logwarden.models.common import save_model
+    from logwarden.plans import tagged, web_models
+    from logwarden.plans.features import labelled_v2
+    from logwarden.session import new_run_dir
+    from logwarden.sources.tables import read_table
+    setting = {"svm_c": 1.0, "kernel": "linear", "alpha": 1.0, "lr_c": 1.0}
+    model = web_models.fit_vote_model(labelled_v2(spark, sf001), setting, web_models.rich_featurizer(True),
+                                      web_models.V2_CLASSES, balanced=True)
+    path = save_model(model, new_run_dir(spark, "test-web-vote"))
+    scored = web_models.score_web_lines(read_table(spark, sf001, "tagged_events"), path)
+    rules = tagged.detect_rule_alerts(spark, sf001).select("event_id", "prediction")
+    joined = scored.join(rules, "event_id")
+    agree = joined.agg(F.avg((F.col("predicted_label") == F.col("prediction")).cast("double"))).first()[0]
+    assert joined.count() >= 0.9 * scored.count() and agree >= 0.9
