@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import itertools
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -62,9 +63,10 @@ def _prepared(featurizer: PipelineModel, rows: DataFrame) -> DataFrame:
 def search_vote(rows: DataFrame, fold_col: str, folds: list[int], settings: list[dict], featurize,
                 num_classes: int, balanced: bool) -> list[list[float]]:
     """Held-out accuracy of every setting on every fold: result[i][j] is
-    setting i on fold j. Each distinct member is fitted once per fold."""
-    out = [[0.0] * len(folds) for _ in settings]
-    for j, f in enumerate(folds):
+    setting i on fold j. Each distinct member is fitted once per fold; folds
+    run side by side, since every solver iteration is a small job."""
+
+    def one_fold(f: int) -> list[float]:
         train = rows.filter(F.col(fold_col) != f)
         test = rows.filter(F.col(fold_col) == f)
         featurizer = featurize(train)
@@ -75,12 +77,14 @@ def search_vote(rows: DataFrame, fold_col: str, folds: list[int], settings: list
         scored = PipelineModel(fitter.scoring_stages(members)).transform(ftest)
         accs = scored.agg(*[F.avg((fitter.vote_column(members, s) == F.col("label")).cast("double"))
                             .alias(f"s{i}") for i, s in enumerate(settings)]).first()
-        for i in range(len(settings)):
-            out[i][j] = float(accs[f"s{i}"] or 0.0)
         fitter.release()
         ftrain.unpersist()
         ftest.unpersist()
-    return out
+        return [float(accs[f"s{i}"] or 0.0) for i in range(len(settings))]
+
+    with ThreadPoolExecutor(max(1, len(folds))) as pool:
+        per_fold = list(pool.map(one_fold, folds))
+    return [[per_fold[j][i] for j in range(len(folds))] for i in range(len(settings))]
 
 
 def fit_vote_model(rows: DataFrame, setting: dict, featurize, num_classes: int, balanced: bool) -> PipelineModel:
