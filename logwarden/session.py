@@ -17,6 +17,12 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.ui.enabled": "false",
+    # Model searches run thousands of small solver jobs; keep the driver's
+    # history of finished jobs, stages, tasks and queries short.
+    "spark.ui.retainedJobs": "200",
+    "spark.ui.retainedStages": "200",
+    "spark.ui.retainedTasks": "20000",
+    "spark.sql.ui.retainedExecutions": "100",
 }
 
 
