@@ -31,7 +31,7 @@ def test_vote_picks_lowest_class_on_ties(spark):
     df = spark.createDataFrame([(0, [0.4, 0.4, 0.2], [0.4, 0.4, 0.2]), (1, [0.1, 0.2, 0.7], [0.5, 0.4, 0.1]),
                                 (2, [0.0, 0.5, 0.5], [0.0, 0.5, 0.5])], "i int, a array<double>, b array<double>")
     df = df.select("i", array_to_vector("a").alias("pa"), array_to_vector("b").alias("pb"))
-    got = {r["i"]: r["p"] for r in df.select("i", vote_expression(["pa", "pb"], None, [], 3).alias("p")).collect()}
+    got = {r["i"]: r["p"] for r in df.select("i", vote_expression(["pa", "pb"], 3).alias("p")).collect()}
     assert got == {0: 0.0, 1: 2.0, 2: 1.0}
 
 
