@@ -35,12 +35,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without passages of 100 bytes or more that occurred earlier. A
     character cut in two goes as a whole, and so does a text with nothing left."""
+    names = docs.columns
+
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [x if x is None or not n else kept.decode("utf-8", "ignore")
                      for x, kept, n in zip(*(batch.column(c).to_pylist() for c in ("text", "kept", "n_removed")), strict=True)]
             columns = dict(zip(batch.schema.names, batch.columns, strict=True)) | {"text": pa.array(texts, pa.string())}
-            yield pa.record_batch([columns[c] for c in docs.columns], docs.columns)
+            yield pa.record_batch([columns[c] for c in names], names)
 
     cut = repeats.remove_repeats(docs).where("n_removed = 0 or n_removed < n_bytes")
     return cut.mapInArrow(decoded, docs.schema).withColumn("n_chars", F.length("text").cast("long"))
