@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 
 from logwarden.llm.components import components
 from logwarden.llm.filters import with_ids
-from logwarden.llm.storage import stored
+from logwarden.llm.storage import small_batches, stored
 from logwarden.llm.textbytes import chunks, mix, shingles, words
 
 SHINGLE = 5
 PERCENT = 75
 # N-grams that many documents share come last in the common order, as they
-# would pair everything: up to so many of them (1 MB), seen so often in 2 MB of text.
+# would pair everything: up to so many of them (1 MB), seen so often in 1 MB of text.
 COMMON, COMMON_SEEN = 1 << 17, 3
 # First n-grams by which documents are joined to one of their group beforehand.
 LEADERS = 4
@@ -138,6 +138,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     its whole sequence as one run; a null text or one without words has none
     and links with nothing. Repeated rows of one document are one.
     """
+    small_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs))
     every = stored(sizes(docs).distinct(), "set-sizes")

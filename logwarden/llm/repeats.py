@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.llm.filters import bitmap, possible
-from logwarden.llm.storage import stored
+from logwarden.llm.storage import small_batches, stored
 from logwarden.llm.textbytes import Chunk, chunks, mix, powers, window_hashes
 
 LENGTH = 100
@@ -31,7 +31,7 @@ GRAM = 32
 # anchors, has its strings sent one by one, each to where its equals are.
 OFTEN, SHARE = 1 << 13, 1 << 17
 # Text of tiles held at once.
-LOT = 4 << 20
+LOT = 2 << 20
 
 
 class Tiles(NamedTuple):
@@ -181,6 +181,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """doc_id, start and end of byte spans, which may overlap, that together
     are all bytes of strings that start earlier in the corpus: in a document
     with a smaller id, or further ahead in the same."""
+    small_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     anchors = stored(_repeated_anchors(docs), "repeated-anchors")
     total = anchors.agg(F.sum("n")).first()[0] or 0

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logwarden.llm.storage import small_batches
+
 # Entries of the broadcast table, and how long their pre-tokens may be: 4 MB at most.
 FREQUENT = 1 << 16
 FREQUENT_CHARS = 24
@@ -95,6 +97,7 @@ def count_tokens(docs: DataFrame, model: bytes, text: str = "text", into: str =
     texts have no tokens; repeated rows are counted each; other columns pass
     unchanged, and a column already called ``into`` is replaced.
     """
+    small_batches(docs.sparkSession)
     sc = docs.sparkSession.sparkContext
     shared = sc.broadcast((model, frequent_lengths(docs.select(text), model)))
     docs = docs.drop(into) if into != text else docs

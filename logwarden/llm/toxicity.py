@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logwarden.llm.storage import small_batches
 from logwarden.llm.textbytes import Chunk, chunks, words
 
 # Labelled texts the machine is fitted on, at most; a hash of the id picks them.
@@ -60,6 +61,8 @@ class Machine(NamedTuple):
 def fit(labelled: DataFrame) -> Machine:
     """Fit on a bounded table of text and label (0 or 1; nulls are left out).
     With one label only, or no row, every text gets that label's share."""
+    small_batches(labelled.sparkSession)
+
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch.column(0)):
@@ -116,6 +119,7 @@ def _descend(hashes: np.ndarray, rows: np.ndarray, at: np.ndarray, y: np.ndarray
 def score(docs: DataFrame, machine: Machine, text: str = "text", into: str = "score") -> DataFrame:
     """Add the probability, between 0 and 1, that each whole text is toxic.
     Null and empty texts get the score of a text without known terms."""
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(machine)
     docs = docs.drop(into)
     at = docs.columns.index(text)

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwarden.llm.storage import small_batches
+
 VERSION = b"WARC/1.1\r\n"
 END = b"\r\n\r\n"
 # Bytes of a record's block in one segment, and of payload in one HTTP chunk.
@@ -65,6 +67,7 @@ def write_warc(pages: DataFrame, path: str, segment: int = SEGMENT) -> None:
     a response record and the others are revisit records that refer to it.
     Null HTML is an empty payload. Rows equal in id and HTML are one record.
     """
+    small_batches(pages.sparkSession)
     html = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", html.alias("payload"), F.sha2(html, 256).alias("digest"))
     first = (rows.where(F.octet_length("payload") >= REVISIT).groupBy("digest")
@@ -104,6 +107,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The records of archives: record_id, type, uri, refers_to, digest (as
     written), payload, and whole: false if a segment is missing, the length is
     not what the record says, or the framing breaks off."""
+    small_batches(spark)
     names = list(_FIELDS.values())
 
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
