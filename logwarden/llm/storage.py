@@ -12,9 +12,10 @@ BATCH_BYTES = 8 << 20
 
 
 def small_batches(spark: SparkSession) -> None:
-    """Hold the session's Arrow batches to BATCH_BYTES, so that long texts don't fill an executor."""
+    """Hold the session's Arrow batches to BATCH_BYTES where it has Spark's own
+    limit, so that long texts don't fill an executor."""
     name = "spark.sql.execution.arrow.maxBytesPerBatch"
-    if not 0 < int(spark.conf.get(name, "0").rstrip("b") or 0) <= BATCH_BYTES:
+    if spark.conf.get(name) in ("67108864b", "64MB"):
         spark.conf.set(name, str(BATCH_BYTES))
 
 
