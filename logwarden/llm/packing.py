@@ -26,8 +26,8 @@ from logwarden.llm.storage import stored
 # Pieces of one length are numbered in so many groups, as copies of one
 # document may make a large share of them.
 SPREAD = 64
-# A worker drops its cache of encoded words beyond so many entries.
-CACHED = 1 << 19
+# A worker drops its cache of encoded words beyond so many entries: about 30 MB.
+CACHED = 1 << 17
 
 
 class Places(NamedTuple):
