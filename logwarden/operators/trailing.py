@@ -26,12 +26,11 @@ def trailing_count(df: DataFrame, key: str, ts: str, tiebreak: Sequence[str], co
     width = seconds * MICROS_PER_SECOND
     base = (df.withColumn("_us", F.unix_micros(F.col(ts)))
             .withColumn("_b", F.floor(F.col("_us") / F.lit(width)).cast("long"))
-            .withColumn("_c", F.when(counted, F.lit(1)).otherwise(F.lit(0)))
-            .withColumn("_own", F.lit(True)))
-    context = (base.filter(F.col("_c") == 1)
-               .withColumn("_b", F.col("_b") + 1)
-               .withColumn("_own", F.lit(False)))
-    both = base.unionByName(context)
+            .withColumn("_c", F.when(counted, F.lit(1)).otherwise(F.lit(0))))
+    # A counted row also goes to the next bucket, as context for its rows.
+    home = F.col("_b")
+    both = (base.withColumn("_to", F.explode(F.when(F.col("_c") == 1, F.array(home, home + 1)).otherwise(F.array(home))))
+            .withColumn("_own", F.col("_to") == home).drop("_b").withColumnRenamed("_to", "_b"))
     order = [F.col("_us")] + [F.col(c) for c in tiebreak]
     upto = (Window.partitionBy(key, "_b").orderBy(*order)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -70,39 +70,23 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-# Small fixed tables used as lookups; never spread.
-DIMENSIONS = ("attack_map", "counter_resets")
-
-
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one raw table in batch, with its declared schema when known.
-
-    Parsing raw lines is CPU-bound. When a table arrives in fewer input
-    splits than the cluster has cores (a small file, one row group), its rows
-    are first spread round-robin over all cores; a large table already has
-    many splits and is read as is.
-    """
+    """Read one raw table in batch, with its declared schema when known."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    df = reader.parquet(table_path(base_dir, name))
-    if name not in DIMENSIONS:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    return reader.parquet(table_path(base_dir, name))
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one raw table as a stream of new files in ``base_dir``.
+    """Read one raw table as a stream of new files.
 
-    Files whose name matches ``<name>.parquet`` (or ``<name>*.parquet`` when
-    the table has been rotated into several parts) are picked up as they
-    appear; progress is kept by the query's checkpoint.
+    The table may be a file ``<name>.parquet``, a folder of that name with part
+    files, or several of either (``<name>*.parquet``) after rotation. Files are
+    picked up as they appear; progress is kept by the query's checkpoint.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base_dir)
+    return reader.parquet(f"{base_dir.rstrip('/')}/{name}*.parquet")

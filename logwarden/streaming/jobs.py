@@ -320,13 +320,9 @@ def reset_prior_hits_job(spark: SparkSession, source_dir: str, out_dir: str, che
     number of resets at or before their arrival (their epoch) and count per
     (client, URL) within it; a newer epoch replaces the finished epoch's
     counter in state."""
-    from logwarden.plans.tagged import MAX_INLINE_RESETS, reset_epoch
-    resets = read_table(spark, source_dir, "counter_resets")
-    if resets.limit(MAX_INLINE_RESETS + 1).count() > MAX_INLINE_RESETS:
-        raise ValueError(f"more than {MAX_INLINE_RESETS} counter resets")
-    times = [r["reset_at"] for r in resets.select("reset_at").collect()]
-    rows = (scoring_fields(stream_table(spark, source_dir, "tagged_events", max_files))
-            .withColumn("epoch", reset_epoch(F.col("received_at"), times)))
+    from logwarden.plans.tagged import with_reset_epoch
+    rows = with_reset_epoch(scoring_fields(stream_table(spark, source_dir, "tagged_events", max_files)),
+                            read_table(spark, source_dir, "counter_resets"))
     counted = rows.select("event_id", "ip", "url", "epoch").groupBy("ip", "url").applyInPandasWithState(
         state.epoch_prior_hits_state, "event_id long, ip string, url string, epoch int, prior long, count long",
         "epoch long, seen long", "append", "NoTimeout")

@@ -74,3 +74,29 @@ def test_job_outputs_are_written(spark, sf001, scratch):
     total = spark.read.parquet(f"{scratch}/alerts/alerts").count() + spark.read.parquet(f"{scratch}/alerts/rejected").count()
     assert total == spark.read.parquet(f"{sf001}/tagged_events.parquet").count()
     assert spark.read.json(f"{scratch}/alerts/alerts_jsonl").count() == spark.read.parquet(f"{scratch}/alerts/alerts").count()
+
+
+def test_streams_read_a_file_a_folder_and_rotated_files(spark, sf001, tmp_path):
+    from logwarden.sources.tables import read_table, stream_table
+    rows = read_table(spark, sf001, "db_log").limit(200).cache()
+    rows.coalesce(1).write.parquet(str(tmp_path / "folder" / "db_log.parquet"))
+    half = [rows.filter("record_id % 2 = 0"), rows.filter("record_id % 2 = 1")]
+    for k, part in enumerate(half):
+        part.write.parquet(str(tmp_path / "rotated" / f"db_log-{k}.parquet"))
+    (tmp_path / "file").mkdir()
+    part, = (tmp_path / "folder" / "db_log.parquet").glob("part-*")
+    (tmp_path / "file" / "db_log.parquet").write_bytes(part.read_bytes())
+    for shape in ("file", "folder", "rotated"):
+        out = str(tmp_path / "out" / shape)
+        query = (stream_table(spark, str(tmp_path / shape), "db_log").writeStream.format("parquet")
+                 .option("checkpointLocation", str(tmp_path / "ckpt" / shape)).trigger(availableNow=True).start(out))
+        query.awaitTermination()
+        assert spark.read.parquet(out).exceptAll(rows).isEmpty() and spark.read.parquet(out).count() == rows.count()
+
+
+def test_many_resets(spark):
+    from logwarden.plans.tagged import with_reset_epoch
+    resets = spark.range(20_000).selectExpr("timestamp_seconds(1770000000 + id * 60) as reset_at")
+    rows = spark.createDataFrame([(0, 0), (1770000000, 1), (1770000059, 1), (1770000060 + 86400, 1442), (1990000000, 20_000)],
+                                 "s long, expected int").selectExpr("timestamp_seconds(s) as received_at", "expected")
+    assert with_reset_epoch(rows, resets).filter("epoch != expected").isEmpty()
