@@ -56,8 +56,8 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
     """Sorted hashes of the n-grams that most documents share, at most COMMON."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in chunks(batch.column(1)):
-                hashes, bounds = shingles(words(chunk), SHINGLE)
+            for chunk in chunks(batch.column(1), 1 << 20):
+                hashes, _ = shingles(words(chunk), SHINGLE)
                 found, n = np.unique(hashes, return_counts=True)
                 often = n >= COMMON_SEEN
                 yield pa.record_batch([pa.array(found[often].view(np.int64)), pa.array(n[often])], ["hash", "n"])

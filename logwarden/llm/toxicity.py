@@ -74,18 +74,27 @@ def fit(labelled: DataFrame) -> Machine:
     table = (labelled.select("text", F.col("label").cast("int")).where("label in (0, 1)")
              .mapInArrow(hashed, "terms binary, label int").toArrow())
     y = table["label"].to_numpy().astype(float)
-    packed = [np.frombuffer(x, np.uint64) for x in table["terms"].to_pylist()]
+    packed = table["terms"].cast(pa.large_binary()).combine_chunks()
+    del table
     share = (y.sum() + 0.5) / (len(y) + 1)
     empty = Machine(np.zeros(1, np.uint64), float(np.log(share / (1 - share))), np.zeros(1), np.zeros((1, FACTORS)))
-    if not packed or y.min() == y.max():
+    if not len(y) or y.min() == y.max():
         return empty
-    rows = np.repeat(np.arange(len(y)), [len(x) for x in packed])
-    hashes, at = np.unique(np.concatenate(packed), return_inverse=True)
+    offsets = np.frombuffer(packed.buffers()[1], np.int64)[:len(y) + 1] // 8
+    values = np.frombuffer(packed.buffers()[2], np.uint64)[offsets[0]:offsets[-1]] if offsets[-1] else np.zeros(0, np.uint64)
+    hashes, counts = np.unique(values, return_counts=True)
+    hashes = hashes[counts >= TERM_ROWS]
+    if not len(hashes):
+        return empty
+    at = np.minimum(np.searchsorted(hashes, values), len(hashes) - 1).astype(np.int32)
+    known = hashes[at] == values
+    rows, at = np.repeat(np.arange(len(y), dtype=np.int32), np.diff(offsets))[known], at[known]
+    del values, known
     toxic = np.bincount(at, y[rows], len(hashes))
     other = np.bincount(at, minlength=len(hashes)) - toxic
     lean = (np.log((toxic + 0.5) / (y.sum() - toxic + 0.5)) - np.log((other + 0.5) / (len(y) - y.sum() - other + 0.5)))
     errors = np.abs(lean) / np.sqrt(1 / (toxic + 0.5) + 1 / (other + 0.5))
-    errors[(toxic + other < TERM_ROWS) | (errors < TERM_ERRORS)] = 0
+    errors[errors < TERM_ERRORS] = 0
     chosen = np.sort(np.argsort(-errors, kind="stable")[:min(TERMS, np.count_nonzero(errors))])
     if not len(chosen):
         return empty
