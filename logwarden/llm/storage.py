@@ -8,7 +8,7 @@ from logwarden.session import new_run_dir
 
 # Bytes of rows that Spark hands to Python at once. Its own limit, 64 MB, is too
 # much for several copies in each of an executor's workers.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 
 
 def small_batches(spark: SparkSession) -> None:
