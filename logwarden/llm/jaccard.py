@@ -7,9 +7,9 @@ to all, as many as any similar document must share one of; products there give
 the pairs and their overlap so far. Pairs whose sizes ask for more than the
 columns left could add are discarded. The rest is multiplied out.
 
-Most of a large group of copies is joined beforehand, each to one document of
-the group, and only pairs between different groups are then looked for: so a
-group of n copies takes about n products and not n squared.
+Large groups of near copies are joined beforehand, each document to a few
+others of its columns, and only pairs between different groups are then looked
+for: so a group of n near copies takes about n products and not n squared.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ PERCENT = 75
 # N-grams that many documents share come last in the common order, as they
 # would pair everything: up to so many of them (1 MB), seen so often in 1 MB of text.
 COMMON, COMMON_SEEN = 1 << 17, 3
-# First n-grams by which documents are joined to one of their group beforehand.
-LEADERS = 4
+# Columns of each document, about, whose leader it is compared with in a turn.
+LEADERS = 8
 
 
 def _sets(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
@@ -67,9 +67,9 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
     return np.sort(top["hash"].to_numpy().view(np.uint64))
 
 
-def _first_columns(docs: DataFrame, common, leaders: bool) -> DataFrame:
-    """(column, doc_id, n) for each document's first n-grams: LEADERS of them, or
-    enough to meet every similar document. Of equal sets, a task reports one."""
+def _first_columns(docs: DataFrame, common) -> DataFrame:
+    """(column, doc_id, n) for each document's first n-grams, enough to meet
+    every similar document. Of equal sets, a task reports one."""
     def columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
@@ -77,11 +77,10 @@ def _first_columns(docs: DataFrame, common, leaders: bool) -> DataFrame:
             out, of, n = [np.zeros(0, np.uint64)], [], []
             for row, own in _sets(batch):
                 key = int(np.bitwise_xor.reduce(mix(own))) ^ len(own) if len(own) else 0
-                if not len(own) or not leaders and key in seen:
+                if not len(own) or key in seen:
                     continue
                 seen.add(key)
-                count = LEADERS if leaders else len(own) - -(-PERCENT * len(own) // 100) + 1
-                out.append(_ordered(own, common.value)[:count])
+                out.append(_ordered(own, common.value)[:len(own) - -(-PERCENT * len(own) // 100) + 1])
                 of.append(ids[row])
                 n.append(len(own))
             each = [len(x) for x in out[1:]]
@@ -116,6 +115,36 @@ def similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
             .select("a", "b", "x", "y").mapInArrow(multiplied, "a long, b long"))
 
 
+def between_groups(columns: DataFrame, groups: DataFrame) -> DataFrame:
+    """Columns (column, doc_id, n) that documents of several groups have, with
+    each document's component. Those of one group need no products."""
+    column = Window.partitionBy("column")
+    known = (columns.select("column", "doc_id", "n").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+             .withColumn("component", F.coalesce("component", "doc_id")))
+    return stored(known.withColumns({"least": F.min("component").over(column), "most": F.max("component").over(column)})
+                  .where("least < most").drop("least", "most"), "shared-columns")
+
+
+def products(shared: DataFrame) -> float:
+    """How many pairs of documents of different groups the columns hold."""
+    each = (shared.groupBy("column", "component").agg(F.count("*").cast("double").alias("n"))
+            .groupBy("column").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within")))
+    return each.select(F.coalesce(F.sum((F.col("n") * F.col("n") - F.col("within")) / 2), F.lit(0.0))).first()[0]
+
+
+def leader_pairs(shared: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) of documents with the leader of some of their columns. Each
+    column has a leader of its own, so that none has a large group to itself."""
+    order = F.xxhash64("column", "doc_id", F.lit(turn))
+    leader = shared.groupBy("column").agg(F.min(F.struct(
+        order, F.col("doc_id").alias("a"), F.col("n").alias("of"), F.col("component").alias("group"))).alias("x"))
+    first = F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + 1
+    some = F.pmod(F.xxhash64("doc_id", "column", F.lit(turn)), F.greatest(F.lit(1), F.floor(first / LEADERS))) == 0
+    return (shared.where(some).join(leader.select("column", "x.a", "x.of", "x.group"), "column")
+            .where(f"component != group and 100 * least(n, of) >= {PERCENT} * greatest(n, of)")
+            .select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct())
+
+
 def sizes(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and a hash of the whole set (null if it is empty)."""
     def sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,24 +176,26 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         every.groupBy("set").agg(F.min("doc_id").alias("a"), F.count("*").alias("of")).where("of > 1"), "set")
     copies = copies.select("a", F.col("doc_id").alias("b"))
 
-    first = stored(_first_columns(docs, common, True), "first-columns")
-    leader = first.groupBy("column").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("most")).where("a < most")
-    known = stored(copies.union(similar(docs, stored(
-        first.join(leader, "column").where("a != doc_id").select("a", F.col("doc_id").alias("b"))
-        .join(copies, ["a", "b"], "left_anti").distinct(), "leader-pairs"))), "leader-links")
-    groups = stored(components(known), "groups")
-
-    # Columns that documents of one group only have need no products.
-    columns = _first_columns(docs, common, False)
     column = Window.partitionBy("column")
-    shared = (columns.withColumns({"least": F.min("doc_id").over(column), "most": F.max("doc_id").over(column)})
-              .where("least < most").drop("least", "most"))
+    met = (_first_columns(docs, common)
+           .withColumns({"least": F.min("doc_id").over(column), "most": F.max("doc_id").over(column)})
+           .where("least < most").select("column", "doc_id", "n"))
     copy = copies.where("a != b").select(F.col("b").alias("doc_id"), "a")
-    shared = (shared.join(copy, "doc_id", "left").withColumn("doc_id", F.coalesce("a", "doc_id")).drop("a").distinct()
-              .join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-              .withColumn("component", F.coalesce("component", "doc_id")))
-    shared = stored(shared.withColumns({"least": F.min("component").over(column), "most": F.max("component").over(column)})
-                    .where("least < most").drop("least", "most"), "shared-columns")
+    met = met.join(copy, "doc_id", "left").select("column", F.coalesce("a", "doc_id").alias("doc_id"), "n").distinct()
+    known = stored(copies, "copies")
+    groups = stored(components(known), "groups")
+    shared = between_groups(met, groups)
+    # Turns go on while a quarter of the leaders' pairs are links, and all pairs
+    # would be more than the columns' rows. What they leave is multiplied below.
+    turn, useful = 0, True
+    while useful and products(shared) > shared.count():
+        pairs = stored(leader_pairs(shared, turn), "leader-pairs")
+        links = stored(similar(docs, pairs), "leader-links")
+        known = known.union(links)
+        groups = stored(components(known), "groups")
+        shared = between_groups(shared, groups)
+        turn, useful = turn + 1, 4 * links.count() > pairs.count()
+
     x, y = (shared.select("column", *(F.col(c).alias(c + side) for c in ("doc_id", "n", "component"))) for side in "xy")
     rest = F.greatest(*(F.floor(F.col(n) - (F.col(n) - F.ceil(F.col(n) * PERCENT / 100) + 1)) for n in ("nx", "ny")))
     pairs = (x.join(y, "column")
