@@ -115,14 +115,12 @@ def similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
             .select("a", "b", "x", "y").mapInArrow(multiplied, "a long, b long"))
 
 
-def between_groups(columns: DataFrame, groups: DataFrame) -> DataFrame:
-    """Columns (column, doc_id, n) that documents of several groups have, with
-    each document's component. Those of one group need no products."""
+def between_groups(columns: DataFrame) -> DataFrame:
+    """The columns (column, doc_id, n, component) that documents of several
+    groups have. Those of one group need no products."""
     column = Window.partitionBy("column")
-    known = (columns.select("column", "doc_id", "n").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-             .withColumn("component", F.coalesce("component", "doc_id")))
-    return stored(known.withColumns({"least": F.min("component").over(column), "most": F.max("component").over(column)})
-                  .where("least < most").drop("least", "most"), "shared-columns")
+    return stored(columns.withColumns({"least": F.min("component").over(column), "most": F.max("component").over(column)})
+                  .where("least < most").select("column", "doc_id", "n", "component"), "shared-columns")
 
 
 def products(shared: DataFrame) -> float:
@@ -183,8 +181,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     copy = copies.where("a != b").select(F.col("b").alias("doc_id"), "a")
     met = met.join(copy, "doc_id", "left").select("column", F.coalesce("a", "doc_id").alias("doc_id"), "n").distinct()
     known = stored(copies, "copies")
-    groups = stored(components(known), "groups")
-    shared = between_groups(met, groups)
+    shared = between_groups(met.withColumn("component", F.col("doc_id")))
     # Turns go on while a quarter of the leaders' pairs are links, and all pairs
     # would be more than the columns' rows. What they leave is multiplied below.
     turn, useful = 0, True
@@ -192,8 +189,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         pairs = stored(leader_pairs(shared, turn), "leader-pairs")
         links = stored(similar(docs, pairs), "leader-links")
         known = known.union(links)
-        groups = stored(components(known), "groups")
-        shared = between_groups(shared, groups)
+        groups = stored(components(known), "groups").withColumnRenamed("id", "doc_id")
+        shared = between_groups(shared.drop("component").join(groups, "doc_id", "left")
+                                .withColumn("component", F.coalesce("component", "doc_id")))
         turn, useful = turn + 1, 4 * links.count() > pairs.count()
 
     x, y = (shared.select("column", *(F.col(c).alias(c + side) for c in ("doc_id", "n", "component"))) for side in "xy")
@@ -203,6 +201,6 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
              .groupBy(F.col("doc_idx").alias("a"), F.col("doc_idy").alias("b"), "nx", "ny").agg(F.count("*").alias("so_far"))
              .where((F.col("so_far") + rest) * (100 + PERCENT) >= PERCENT * (F.col("nx") + F.col("ny"))).select("a", "b"))
     more = stored(similar(docs, stored(pairs, "overlapping-pairs")), "more-links")
-    found = groups if more.isEmpty() else components(known.union(more))
+    found = components(known.union(more))
     return (every.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
