@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 
 def keyed_streak(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-                 bucket: Column, hit: Column, out: str = "count") -> DataFrame:
+                 bucket: Column, hit: Column, out: str = "count", start: DataFrame | None = None) -> DataFrame:
     """Per key, in ``order``: the number of consecutive rows up to and
     including each row for which ``hit`` is true; a row where it is false
     resets the streak to 0. With ``hit`` always true this is a running count.
+    A key's streak begins with 0, or with its value in ``start`` (keys, start).
     """
     keys = list(keys)
     part = keys + ["_bkt"]
@@ -44,12 +45,16 @@ def keyed_streak(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     # Streak at the end of bucket b: the trailing run of the last bucket r <= b
     # holding a miss, plus the sizes of the all-hit buckets after it.
     cum = F.sum("_n").over(per_key)
+    begin = F.lit(0)
+    if start is not None:
+        summary = summary.join(start.select(*keys, F.col("start").alias("_start")), keys, "left")
+        begin = F.coalesce("_start", F.lit(0))
     summary = (summary.withColumn("_cum", cum)
                .withColumn("_anchor", F.when(F.col("_lm").isNotNull(), F.col("_trail") - F.col("_cum")))
-               .withColumn("_end", F.coalesce(F.last("_anchor", ignorenulls=True).over(per_key), F.lit(0))
+               .withColumn("_end", F.coalesce(F.last("_anchor", ignorenulls=True).over(per_key), begin)
                            + F.col("_cum"))
                .withColumn("_carry", F.coalesce(F.lag("_end", 1).over(Window.partitionBy(*keys).orderBy("_bkt")),
-                                                F.lit(0)))
+                                                begin))
                .select(*part, "_carry"))
 
     # Equi-join on the scan's own partitioning keys: the large side is already

@@ -92,9 +92,21 @@ def fit_vote_model(rows: DataFrame, setting: dict, featurize, num_classes: int,
     ftrain = training_frame(_prepared(featurizer, rows))
     fitter = VoteFitter(ftrain, num_classes, balanced)
     members = fitter.fit([setting])
+    fitter.release()
+    ftrain.unpersist()
     return fitter.vote_model(members, setting, featurizer)
 
 
+def refit_and_save(spark: SparkSession, base_dir: str, name: str, rows: DataFrame, setting: dict, featurize,
+                   num_classes: int, balanced: bool) -> str:
+    """Fit the chosen setting on all rows and save the model; its path, which
+    later jobs of the session find in the registry under ``name``."""
+    model = fit_vote_model(rows, setting, featurize, num_classes, balanced)
+    path = save_model(model, new_run_dir(spark, name.replace("_", "-")))
+    registry.remember(name, base_dir, path)
+    return path
+
+
 def _best(means: list[float]) -> int:
     return max(range(len(means)), key=lambda i: (means[i], -i))
 
@@ -118,9 +130,8 @@ def train_ensemble(spark: SparkSession, base_dir: str):
     """Search, refit the winner on all rows, save. Returns (fold report, path)."""
     rows = labelled_v2(spark, base_dir).checkpoint(eager=True)
     settings, scores, best = ensemble_search(spark, rows, 4)
-    model = fit_vote_model(rows, settings[best], rich_featurizer(True), V2_CLASSES, balanced=True)
-    path = save_model(model, new_run_dir(spark, "web-ensemble"))
-    registry.remember("web_ensemble", base_dir, path)
+    path = refit_and_save(spark, base_dir, "web_ensemble", rows, settings[best], rich_featurizer(True),
+                          V2_CLASSES, balanced=True)
     name = vote_setting_name(settings[best])
     report = spark.createDataFrame([(j, name, acc) for j, acc in enumerate(scores[best])],
                                    "fold int, setting string, accuracy double")
@@ -245,7 +256,8 @@ def _v1_folds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def train_web_svm_v1(spark: SparkSession, base_dir: str) -> DataFrame:
-    """First scheme: linear SVM (C 10) on unigram TF-IDF, stratified 4-fold."""
+    """First scheme: linear SVM (C 10) on unigram TF-IDF, stratified 4-fold.
+    The SVM fitted on all rows, with calibrated probabilities, is saved."""
     rows = _v1_folds(spark, base_dir)
     out = []
     for f in range(4):
@@ -258,29 +270,33 @@ def train_web_svm_v1(spark: SparkSession, base_dir: str) -> DataFrame:
         acc = scored.agg(F.avg((svm_margin_prediction("svm_", classes) == F.col("label")).cast("double"))).first()[0]
         out.append((f, float(acc or 0.0)))
         ftrain.unpersist()
+    refit_and_save(spark, base_dir, "web_svm_v1", rows, {"svm_c": 10.0, "kernel": "linear"},
+                   rich_featurizer(False, None, False, 1), V1_CLASSES, balanced=False)
     return spark.createDataFrame(out, "fold int, accuracy double")
 
 
 def train_web_vote_v1(spark: SparkSession, base_dir: str) -> DataFrame:
     """First scheme: soft vote of calibrated linear SVM (C 10) and naive
-    Bayes (alpha 1) on unigram TF-IDF, stratified 4-fold."""
+    Bayes (alpha 1) on unigram TF-IDF, stratified 4-fold. The vote fitted on
+    all rows is saved."""
     rows = _v1_folds(spark, base_dir)
     setting = {"svm_c": 10.0, "kernel": "linear", "alpha": 1.0}
-    scores = search_vote(rows, "fold", [0, 1, 2, 3], [setting], rich_featurizer(False, None, False, 1),
-                         V1_CLASSES, balanced=False)
+    featurize = rich_featurizer(False, None, False, 1)
+    scores = search_vote(rows, "fold", [0, 1, 2, 3], [setting], featurize, V1_CLASSES, balanced=False)
+    refit_and_save(spark, base_dir, "web_vote_v1", rows, setting, featurize, V1_CLASSES, balanced=False)
     return spark.createDataFrame([(f, a) for f, a in enumerate(scores[0])], "fold int, accuracy double")
 
 
 def tune_web_vote_grid_v1(spark: SparkSession, base_dir: str) -> DataFrame:
     """First scheme: all 18 SVM / Bayes vote settings under stratified 4-fold
-    cross-validation; the best is refitted on all rows."""
+    cross-validation; the best is refitted on all rows and saved."""
     rows = _v1_folds(spark, base_dir)
     settings = all_settings(GRID_V1)
     featurize = rich_featurizer(False, None, False, 2)
     scores = search_vote(rows, "fold", [0, 1, 2, 3], settings, featurize, V1_CLASSES, balanced=False)
     means = [sum(s) / len(s) for s in scores]
     best = _best(means)
-    fit_vote_model(rows, settings[best], featurize, V1_CLASSES, balanced=False)
+    refit_and_save(spark, base_dir, "web_vote_grid_v1", rows, settings[best], featurize, V1_CLASSES, balanced=False)
     return spark.createDataFrame(
         [(s["svm_c"], s["kernel"], s["alpha"], m, i == best) for i, (s, m) in enumerate(zip(settings, means))],
         "svm_c double, kernel string, alpha double, mean_accuracy double, best boolean")
@@ -288,14 +304,15 @@ def tune_web_vote_grid_v1(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tune_web_vote_random_v1(spark: SparkSession, base_dir: str) -> DataFrame:
     """First scheme: 20 drawn settings of the three-member vote, folds
-    grouped by client."""
+    grouped by client; the best is refitted on all rows and saved."""
     rows = labelled_v1(spark, base_dir).withColumn("grp", sampling.first_dotted_quad(F.col("logs")))
     folded = sampling.group_folds(rows, "grp", 4).checkpoint(eager=True)
     settings = drawn_settings(ENSEMBLE_SPACE)
-    scores = search_vote(folded, "fold", [0, 1, 2, 3], settings, rich_featurizer(False, 5000, True, 2),
-                         V1_CLASSES, balanced=True)
+    featurize = rich_featurizer(False, 5000, True, 2)
+    scores = search_vote(folded, "fold", [0, 1, 2, 3], settings, featurize, V1_CLASSES, balanced=True)
     means = [sum(s) / len(s) for s in scores]
     best = _best(means)
+    refit_and_save(spark, base_dir, "web_vote_random_v1", folded, settings[best], featurize, V1_CLASSES, balanced=True)
     return spark.createDataFrame([(vote_setting_name(s), m, i == best)
                                   for i, (s, m) in enumerate(zip(settings, means))],
                                  "setting string, mean_accuracy double, best boolean")
@@ -316,7 +333,9 @@ def soft_vote(spark: SparkSession, base_dir: str) -> DataFrame:
     scored = model.transform(test)
     nb = members[("nb", 1.0)].prob_col
     lr = members[("lr", 1.0)].prob_col
+    svm = members[("svm", 1.0, "linear")].prob_col
     return scored.select("record_id", F.col("label").cast("int").alias("label"),
+                         vector_to_array(F.col(svm)).alias("svm_probability"),
                          vector_to_array(F.col(nb)).alias("nb_probability"),
                          vector_to_array(F.col(lr)).alias("lr_probability"),
                          F.col("prediction").cast("int").alias("prediction"))

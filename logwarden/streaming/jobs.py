@@ -1,12 +1,12 @@
 """Streaming jobs. Each reads raw tables as streams from a folder, keeps its
-progress and keyed state in a checkpoint, and appends to tables in an output
+progress and what each client carries on in a checkpoint, and appends to tables in an output
 folder. The ``*_job`` functions start the queries; the job functions named
 after the results run them to completion on what is available and return the
 resulting table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,11 +24,9 @@ from logwarden.plans.ingest import (ACCESS_EVENT_COLUMNS, PACKET_COLUMNS, STATEM
 from logwarden.operators.db import flat_db_line
 from logwarden.session import new_run_dir
 from logwarden.sources.tables import read_table, stream_table
-from logwarden.streaming import state
+from logwarden.streaming.carry import run_scan, streaks, trailing
 from logwarden.streaming.runner import await_all, run_append, run_tables
 
-STREAK_OUT = "record_id long, ip string, count long"
-
 
 def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
     root = new_run_dir(spark, name)
@@ -116,20 +114,14 @@ def tag_log_sources_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/*").select("event_type", "source_id", "ts", "message")
 
 
-# ---- keyed state --------------------------------------------------------------
-
-def login_streak_stream(events: DataFrame) -> DataFrame:
-    """Failed-login streak per client in record_id order, kept in state."""
-    return (events.select("record_id", "ip", "url", "status")
-            .groupBy("ip").applyInPandasWithState(
-                state.make_streak_state("record_id", ["record_id", "ip"]), STREAK_OUT, "streak long",
-                "append", "NoTimeout"))
-
+# ---- scans per client --------------------------------------------------------------
 
 def stream_login_streak_job(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                             max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     events = web.parse_access_strict(stream_table(spark, source_dir, "web_access", max_files))
-    return run_append(login_streak_stream(events), out_dir, checkpoint, available_now=available_now)
+    scan = streaks({"ip": "string"}, "record_id", web.is_failed_login(F.col("url"), F.col("status")))
+    return run_scan(events, scan, lambda rows: rows.select("record_id", "ip", "count"), out_dir, checkpoint,
+                    available_now=available_now)
 
 
 def stream_login_streak(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -139,16 +131,12 @@ def stream_login_streak(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("record_id", "ip", "count")
 
 
-def prior_hits_stream(rows: DataFrame) -> DataFrame:
-    return (rows.select("event_id", "ip", "url").groupBy("ip", "url").applyInPandasWithState(
-        state.prior_hits_state, "event_id long, ip string, url string, prior long, count long",
-        "seen long", "append", "NoTimeout"))
-
-
 def stream_prior_hits_job(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                           max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     rows = scoring_fields(stream_table(spark, source_dir, "tagged_events", max_files))
-    return run_append(prior_hits_stream(rows), out_dir, checkpoint, available_now=available_now)
+    scan = streaks({"ip": "string", "url": "string"}, "event_id", F.lit(True))
+    return run_scan(rows, scan, lambda r: r.select("event_id", "ip", "url", (F.col("count") - 1).alias("prior"), "count"),
+                    out_dir, checkpoint, available_now=available_now)
 
 
 def stream_prior_hits(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -158,20 +146,20 @@ def stream_prior_hits(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("event_id", "ip", "url", "prior", "count")
 
 
-def trailing_stream(packets: DataFrame) -> DataFrame:
-    """Per packet, its source's requests in the trailing 60 s, from state."""
-    return (packets.filter(F.col("parse_ok") & F.col("ts").isNotNull())
-            .select("line_id", "ts", "src_ip", "type", F.unix_micros("ts").alias("us"))
-            .groupBy("src_ip").applyInPandasWithState(
-                state.trailing_requests_state, "line_id long, ts timestamp, src_ip string, type string, count long",
-                "times array<long>", "append", "NoTimeout"))
+def timed_packets(lines: DataFrame) -> DataFrame:
+    """The packets of capture lines that a trailing count can place in time."""
+    return (icmp.parse_icmp_capture(lines.select("line_id", "line")).filter(F.col("parse_ok") & F.col("ts").isNotNull())
+            .select("line_id", "ts", "src_ip", "type"))
+
+
+PACKET_SCAN = ("src_ip", "ts", "line_id", "type")
 
 
 def stream_trailing_requests_job(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                                  max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
-    packets = icmp.parse_icmp_capture(stream_table(spark, source_dir, "icmp_capture", max_files)
-                                      .select("line_id", "line"))
-    return run_append(trailing_stream(packets), out_dir, checkpoint, available_now=available_now)
+    packets = timed_packets(stream_table(spark, source_dir, "icmp_capture", max_files))
+    return run_scan(packets, trailing(*PACKET_SCAN), lambda rows: rows.select("line_id", "ts", "src_ip", "type", "count"),
+                    out_dir, checkpoint, available_now=available_now)
 
 
 def stream_trailing_requests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -184,13 +172,16 @@ def stream_trailing_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_flood_alerts_jobs(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                              max_files: int | None = None, available_now: bool = True) -> list[StreamingQuery]:
     """Flood alerts appended by date, plus a quarantine of unparsed echo lines."""
-    packets = icmp.parse_icmp_capture(stream_table(spark, source_dir, "icmp_capture", max_files)
-                                      .select("line_id", "line"))
-    counted = trailing_stream(packets.filter(F.col("src_ip").isNotNull()))
-    alerts = technique_id(counted.withColumn("prediction", icmp.flood_prediction(F.col("count"))),
-                          read_table(spark, source_dir, "attack_map")).withColumn("date", utc_date(F.col("ts")))
-    quarantine = packets.filter(~F.col("parse_ok")).select("line_id", F.lit("echo_grammar").alias("reason"))
-    return [run_append(alerts, f"{out_dir}/alerts", f"{checkpoint}/alerts", ["date"], available_now),
+    lines = stream_table(spark, source_dir, "icmp_capture", max_files)
+    attack_map = read_table(spark, source_dir, "attack_map")
+
+    def alerts(counted: DataFrame) -> DataFrame:
+        predicted = counted.withColumn("prediction", icmp.flood_prediction(F.col("count")))
+        return technique_id(predicted, attack_map).withColumn("date", utc_date(F.col("ts")))
+
+    quarantine = icmp.parse_icmp_capture(lines.select("line_id", "line")).filter(~F.col("parse_ok")).select("line_id", F.lit("echo_grammar").alias("reason"))
+    return [run_scan(timed_packets(lines).filter(F.col("src_ip").isNotNull()), trailing(*PACKET_SCAN), alerts,
+                     f"{out_dir}/alerts", f"{checkpoint}/alerts", ["date"], available_now),
             run_append(quarantine, f"{out_dir}/quarantine", f"{checkpoint}/quarantine", None, available_now)]
 
 
@@ -207,19 +198,20 @@ def stream_flood_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_score_web_job(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                          model_path: str, available_now: bool = True) -> StreamingQuery:
     rows = scoring_fields(stream_table(spark, source_dir, "tagged_events"))
-    counted = (rows.select("event_id", "ip", "url", "status", "logs")
-               .groupBy("ip").applyInPandasWithState(
-                   state.make_streak_state("event_id", ["event_id", "ip", "url", "status", "logs"]),
-                   "event_id long, ip string, url string, status string, logs string, count long",
-                   "streak long", "append", "NoTimeout"))
-    scored = load_model(model_path).transform(counted).select(
-        "event_id", F.col("logs").alias("log"), "count",
-        web.web_label_name(F.col("prediction").cast("int")).alias("predicted_label"))
-    return run_append(scored, out_dir, checkpoint, available_now=available_now)
+    scan = streaks({"ip": "string"}, "event_id", web.is_failed_login(F.col("url"), F.col("status").try_cast("int")))
+    model = load_model(model_path)
+
+    def scored(counted: DataFrame) -> DataFrame:
+        return model.transform(counted).select(
+            "event_id", F.col("logs").alias("log"), "count",
+            web.web_label_name(F.col("prediction").cast("int")).alias("predicted_label"))
+
+    return run_scan(rows.select("event_id", "ip", "url", "status", "logs"), scan, scored, out_dir, checkpoint,
+                    available_now=available_now)
 
 
 def stream_score_web(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Live web scoring: streak in state, then the saved ensemble."""
+    """Live web scoring: the client's streak, then the saved ensemble."""
     path = web_models.ensemble_model_path(spark, base_dir)
     out, ckpt = _dirs(spark, "score-web")
     await_all(stream_score_web_job(spark, base_dir, out, ckpt, path))
@@ -245,13 +237,15 @@ def stream_score_db(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_score_icmp_job(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                           model_path: str, available_now: bool = True) -> StreamingQuery:
-    packets = icmp.parse_icmp_capture(stream_table(spark, source_dir, "icmp_capture").select("line_id", "line"))
-    counted = trailing_stream(packets.filter(F.col("src_ip").isNotNull()))
-    scored = predict_flood(load_model(model_path), counted).withColumn(
-        "prediction", F.when(F.col("predicted") == 1, F.lit("Denial of Service")).otherwise(F.lit("normal")))
-    alerts = enrich_attack(scored, read_table(spark, source_dir, "attack_map")).drop("predicted") \
-        .withColumn("date", utc_date(F.col("ts")))
-    return run_append(alerts, out_dir, checkpoint, ["date"], available_now)
+    packets = timed_packets(stream_table(spark, source_dir, "icmp_capture")).filter(F.col("src_ip").isNotNull())
+    attack_map, model = read_table(spark, source_dir, "attack_map"), load_model(model_path)
+
+    def alerts(counted: DataFrame) -> DataFrame:
+        scored = predict_flood(model, counted).withColumn(
+            "prediction", F.when(F.col("predicted") == 1, F.lit("Denial of Service")).otherwise(F.lit("normal")))
+        return enrich_attack(scored, attack_map).drop("predicted").withColumn("date", utc_date(F.col("ts")))
+
+    return run_scan(packets, trailing(*PACKET_SCAN), alerts, out_dir, checkpoint, ["date"], available_now)
 
 
 def stream_score_icmp(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -260,51 +254,47 @@ def stream_score_icmp(spark: SparkSession, base_dir: str) -> DataFrame:
     path = registry.saved_model_path("flood", base_dir, lambda: flood_model.train_and_save(spark, base_dir)[1])
     out, ckpt = _dirs(spark, "score-icmp")
     await_all(stream_score_icmp_job(spark, base_dir, out, ckpt, path))
-    return spark.read.parquet(out).drop("date")
+    return spark.read.parquet(out).drop("date", "batch")
 
 
 # ---- rule detection on tagged lines --------------------------------------------
 
 def detect_rule_alerts_jobs(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                             max_files: int | None = None, available_now: bool = True) -> list[StreamingQuery]:
-    """Rule detection as streams: web lines keep a streak per client in state,
-    firewall lines the last minute of request times per source, database
-    lines need no state. Each type is its own query (one state function per
-    query) appending to ``alerts/event_type=<type>`` by date; rejected lines
-    go to ``rejected`` with their reason."""
+    """Rule detection as streams: web lines carry a streak per client from
+    batch to batch, firewall lines the last minute of requests per source,
+    database lines nothing. Each type is its own query writing to
+    ``alerts/event_type=<type>`` by date; rejected lines go to ``rejected``
+    with their reason."""
     decoded = decode_tagged(stream_table(spark, source_dir, "tagged_events", max_files))
-    accepted = decoded.filter(F.col("reason").isNull())
     attack_map = read_table(spark, source_dir, "attack_map")
     base = ["event_id", "received_at", "log_entry"]
 
-    web_rows = accepted.filter(F.col("event_type") == "nginx_log").select(*base, "ip", "url", "status", "referrer")
-    web_scored = web_rows.groupBy("ip").applyInPandasWithState(
-        state.make_streak_state("event_id", base + ["url", "status", "referrer"]),
-        "event_id long, received_at timestamp, log_entry string, url string, status int, referrer string, "
-        "count long", "streak long", "append", "NoTimeout")
-    web_alerts = web_scored.withColumn("prediction", web.web_label_name(
-        web.label_v2(F.col("count"), F.col("status"), F.col("referrer"), F.col("url")))).select(*base, "count", "prediction")
-
-    fw_rows = accepted.filter(F.col("event_type") == "firewall_log").select(
-        *base, F.col("fw.src_ip").alias("src_ip"), F.col("fw.type").alias("ptype"),
-        F.unix_micros("received_at").alias("us"))
-    fw_scored = fw_rows.groupBy("src_ip").applyInPandasWithState(
-        state.make_trailing_state(["us", "event_id"], base, type_col="ptype"),
-        "event_id long, received_at timestamp, log_entry string, count long", "times array<long>",
-        "append", "NoTimeout")
-    fw_alerts = fw_scored.withColumn("prediction", icmp.flood_prediction(F.col("count")))
-
-    db_alerts = accepted.filter(F.col("event_type") == "mysql_log").select(
-        *base, F.lit(None).cast("long").alias("count"), F.lit(None).cast("string").alias("prediction"))
-
-    queries = []
-    for kind, alerts in (("nginx_log", web_alerts), ("firewall_log", fw_alerts), ("mysql_log", db_alerts)):
-        enriched = enrich_attack(alerts, attack_map).withColumn("date", utc_date(F.col("received_at")))
-        queries.append(run_append(enriched, f"{out_dir}/alerts/event_type={kind}", f"{checkpoint}/{kind}",
-                                  ["date"], available_now))
+    def lines(kind: str) -> DataFrame:
+        return decoded.filter(F.col("reason").isNull() & (F.col("event_type") == kind))
+
+    def enriched(rows: DataFrame, count: Column, prediction: Column) -> DataFrame:
+        alerts = rows.select(*base, count.cast("long").alias("count"), prediction.cast("string").alias("prediction"))
+        return enrich_attack(alerts, attack_map).withColumn("date", utc_date(F.col("received_at")))
+
+    count, nothing = F.col("count"), F.lit(None)
+    label = web.web_label_name(web.label_v2(count, F.col("status"), F.col("referrer"), F.col("url")))
+    web_rows = lines("nginx_log").select(*base, "ip", "url", "status", "referrer")
+    fw_rows = lines("firewall_log").select(*base, F.col("fw.src_ip").alias("src_ip"), F.col("fw.type").alias("ptype"))
     rejected = decoded.filter(F.col("reason").isNotNull()).select("event_id", "message", "reason")
-    queries.append(run_append(rejected, f"{out_dir}/rejected", f"{checkpoint}/rejected", None, available_now))
-    return queries
+    alerts = f"{out_dir}/alerts"
+    return [
+        run_scan(web_rows, streaks({"ip": "string"}, "event_id", web.is_failed_login(F.col("url"), F.col("status"))),
+                 lambda rows: enriched(rows, count, label), f"{alerts}/event_type=nginx_log", f"{checkpoint}/nginx_log",
+                 ["date"], available_now),
+        run_scan(fw_rows, trailing("src_ip", "received_at", "event_id", "ptype"),
+                 lambda rows: enriched(rows, count, icmp.flood_prediction(count)), f"{alerts}/event_type=firewall_log",
+                 f"{checkpoint}/firewall_log", ["date"], available_now),
+        run_tables(lines("mysql_log"), alerts, f"{checkpoint}/mysql_log",
+                   {"event_type=mysql_log": lambda rows: enriched(rows, nothing, nothing)},
+                   {"event_type=mysql_log": ["date"]}, available_now),
+        run_append(rejected, f"{out_dir}/rejected", f"{checkpoint}/rejected", None, available_now),
+    ]
 
 
 def detect_rule_alerts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -318,15 +308,14 @@ def reset_prior_hits_job(spark: SparkSession, source_dir: str, out_dir: str, che
                          max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Live per-(client, URL) counters with operator resets: rows carry the
     number of resets at or before their arrival (their epoch) and count per
-    (client, URL) within it; a newer epoch replaces the finished epoch's
-    counter in state."""
+    (client, URL) within it. Counters of finished epochs are not carried on."""
     from logwarden.plans.tagged import with_reset_epoch
-    rows = with_reset_epoch(scoring_fields(stream_table(spark, source_dir, "tagged_events", max_files)),
-                            read_table(spark, source_dir, "counter_resets"))
-    counted = rows.select("event_id", "ip", "url", "epoch").groupBy("ip", "url").applyInPandasWithState(
-        state.epoch_prior_hits_state, "event_id long, ip string, url string, epoch int, prior long, count long",
-        "epoch long, seen long", "append", "NoTimeout")
-    return run_append(counted, out_dir, checkpoint, available_now=available_now)
+    rows = scoring_fields(stream_table(spark, source_dir, "tagged_events", max_files))
+    rows = with_reset_epoch(rows, read_table(spark, source_dir, "counter_resets"))
+    scan = streaks({"ip": "string", "url": "string", "epoch": "int"}, "event_id", F.lit(True), newest_only="epoch")
+    return run_scan(rows, scan, lambda r: r.select(
+        "event_id", "ip", "url", "epoch", (F.col("count") - 1).alias("prior"), "count"), out_dir, checkpoint,
+        available_now=available_now)
 
 
 def stream_reset_prior_hits(spark: SparkSession, base_dir: str) -> DataFrame:
