@@ -10,6 +10,7 @@ the words of both are laid side by side at that shift and counted.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -62,18 +63,21 @@ def seed_rows(rows: DataFrame, key: str, masks: tuple[str, ...] = MASKS, known=N
 
 
 def overlap(text: np.ndarray, item: np.ndarray, shift: int, similarity: float) -> tuple[int, int]:
-    """Of two sequences of word hashes, item[i] beside text[i + shift]: matches
-    and length of the run of words in which the surplus of matches over the
-    share asked for is largest."""
+    """Of two sequences of word hashes, item[i] beside text[i + shift]: length
+    and matches of the longest run of words whose share of matches is at least
+    the one asked for."""
     first, last = max(0, -shift), min(len(item), len(text) - shift)
     if last <= first:
         return 0, 0
-    same = text[first + shift:last + shift] == item[first:last]
-    surplus = np.concatenate([[0], np.cumsum(np.where(same, 1 - similarity, -similarity))])
-    low = np.minimum.accumulate(surplus)
-    end = int(np.argmax(surplus - low))
-    start = int(np.argmin(surplus[:end + 1]))
-    return int(same[start:end].sum()), end - start
+    matches = np.concatenate([[0], np.cumsum(text[first + shift:last + shift] == item[first:last])])
+    # A run has the share when the surplus over it isn't smaller at its end than at its start.
+    share = Fraction(similarity).limit_denominator(10_000)
+    ends = np.arange(len(matches))
+    surplus = share.denominator * matches - share.numerator * ends
+    lengths = ends - np.searchsorted(-np.minimum.accumulate(surplus), -surplus)
+    n = int(lengths.max())
+    ends = ends[lengths == n]
+    return n, int((matches[ends] - matches[ends - n]).max())
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY,
@@ -104,7 +108,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMI
                       for a, b in zip(w.rows, w.rows[1:])] for k in (2, 3)]
             for text, item, shifts_, doc, number in zip(*sides, batch.column(4).to_pylist(), batch.column(0).to_pylist(),
                                                         batch.column(1).to_pylist(), strict=True):
-                same, n = max(overlap(text, item, s, similarity) for s in shifts_)
+                n, same = max(overlap(text, item, s, similarity) for s in shifts_)
                 if n >= min(overlap_words, len(item)):
                     out.append((doc, number, n, same / n))
             columns = list(zip(*out, strict=True)) or [()] * 4

@@ -89,6 +89,30 @@ def test_benchmark_passages_with_replaced_words(spark, empty):
     assert decontamination.contaminated(empty, items).isEmpty()
 
 
+def longest_passage(text, item, share=0.75):
+    """Words and equal words of the longest run with that share, over every pair of places."""
+    best = (0, 0)
+    for shift in range(1 - len(item), len(text)):
+        same = [text[k + shift] == w if 0 <= k + shift < len(text) else None for k, w in enumerate(item)]
+        for a, b in itertools.combinations(range(len(item) + 1), 2):
+            if None not in same[a:b] and sum(same[a:b]) >= share * (b - a):
+                best = max(best, (b - a, sum(same[a:b])))
+    return best
+
+
+def test_benchmark_passages_with_words_replaced_near_both_ends(spark):
+    rows, items, expected = [], [], {}
+    for k, (n, places) in enumerate([(16, (2, 13)), (15, (1, 13)), (17, (0, 2, 14, 16)), (20, (1, 3, 16, 18)), (18, (2, 8, 15)), (60, range(3, 60, 4))]):
+        item = sentence(n).split()
+        text = [*sentence(8).split(), *("other" if i in places else w for i, w in enumerate(item)), *sentence(8).split()]
+        rows.append((k, " ".join(text)))
+        items.append((k, " ".join(item)))
+        expected[k, k] = longest_passage(text, item)
+    found = decontamination.contaminated(spark.createDataFrame(rows, "doc_id long, text string"),
+                                         spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id): (r.n_words, round(r.similarity * r.n_words)) for r in found} == expected
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(1)
     rows = [(k, [float(x) for x in v]) for k, v in enumerate(rng.normal(0, 0.2, (300, 16)))]
