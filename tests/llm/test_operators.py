@@ -113,6 +113,24 @@ def test_benchmark_passages_with_words_replaced_near_both_ends(spark):
     assert {(r.doc_id, r.item_id): (r.n_words, round(r.similarity * r.n_words)) for r in found} == expected
 
 
+def test_masks_fit_between_replaced_words():
+    """Every run of 12 words or more holds a run of 12 to 23 with the same share of equal words."""
+    for n in range(1, 24):
+        masks = decontamination.MASKS[max(low for low in decontamination.MASKS if low <= n)]
+        seeds = [{k + i for i, fixed in enumerate(m) if fixed == "1"} for m in masks for k in range(n - len(m) + 1)]
+        assert all(any(seed.isdisjoint(replaced) for seed in seeds) for replaced in itertools.combinations(range(n), n // 4))
+
+
+def test_short_benchmark_items_and_scripts_without_spaces(spark):
+    items = {1: "Quokka", 2: "seven wombats", 5: "five small birds sing loudly", 9: "nine of these words stand in one short item",
+             20: "春天来了小河里的水慢慢地流过石头和草地", 21: "แมวสีดำนอนอยู่บนหลังคา"}
+    texts = {1: "a quokka!", 2: "here seven wombats sleep", 5: "then five small cats sing loudly again", 9: "x nine of those words stand on one short item y",
+             20: "他说春天来了大河里的水慢慢地流过石头和草地然后走了", 21: "วันนี้แมวสีดำนอนอยู่บนหลังคาบ้าน", 30: "seven birds stand in the river 春天来了"}
+    found = decontamination.contaminated(spark.createDataFrame(list(texts.items()), "doc_id long, text string"),
+                                         spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(k, k) for k in items}
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(1)
     rows = [(k, [float(x) for x in v]) for k, v in enumerate(rng.normal(0, 0.2, (300, 16)))]
