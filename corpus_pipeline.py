@@ -17,9 +17,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.llm import decontamination, jaccard, packing, repeats, toxicity
+from logwarden.llm.filters import with_ids
 from logwarden.llm.storage import stored
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """Documents with a doc_id each that no other has, and the given one as _given_id.
+
+    Rows without an id, and different texts with the same one, get a number made
+    from both that comes after all usual ids. Rows equal in id and text are one.
+    """
+    given = docs.withColumn("_given_id", F.col("doc_id"))
+    unclear = stored(docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").select("doc_id"), "unclear-ids")
+    if unclear.isEmpty():
+        return given
+    number = F.lit(1 << 62) + F.shiftrightunsigned(F.xxhash64("_given_id", "text"), 2)
+    shared = unclear.where("doc_id is not null")
+    renamed = (given.where("doc_id is null").union(with_ids(given.where("doc_id is not null"), "doc_id", shared).select(*given.columns))
+               .dropDuplicates(["_given_id", "text"]).withColumn("doc_id", number))
+    return stored(given.where("doc_id is not null").join(shared, "doc_id", "left_anti").select(*given.columns).union(renamed), "own-ids")
+
+
+def with_given_ids(docs: DataFrame, names: list[str]) -> DataFrame:
+    """The named columns, with the ids that with_own_ids was given."""
+    return docs.select(*(F.col("_given_id").alias(c) if c == "doc_id" else F.col(c) for c in names))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents scored under 0.5 by a classifier fitted on the labelled ones."""
     machine = toxicity.fit_on_labels(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -27,15 +50,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near-duplicates, and rows without an id."""
-    others = jaccard.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """The first document of each group of near-duplicates."""
+    own = with_own_ids(docs)
+    others = jaccard.near_duplicates(own).where("doc_id != component_id").select("doc_id")
+    return with_given_ids(own.join(others, "doc_id", "left_anti"), docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without passages of 100 bytes or more that occurred earlier. A
     character cut in two goes as a whole, and so does a text with nothing left."""
-    names = docs.columns
+    own = with_own_ids(docs)
+    names = own.columns
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -44,14 +69,15 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
             columns = dict(zip(batch.schema.names, batch.columns, strict=True)) | {"text": pa.array(texts, pa.string())}
             yield pa.record_batch([columns[c] for c in names], names)
 
-    cut = repeats.remove_repeats(docs).where("n_removed = 0 or n_removed < n_bytes")
-    return cut.mapInArrow(decoded, docs.schema).withColumn("n_chars", F.length("text").cast("long"))
+    cut = repeats.remove_repeats(own).where("n_removed = 0 or n_removed < n_bytes")
+    return with_given_ids(cut.mapInArrow(decoded, own.schema), docs.columns).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of a benchmark item."""
-    leaks = decontamination.contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    own = with_own_ids(docs)
+    leaks = decontamination.contaminated(own, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id").distinct()
+    return with_given_ids(own.join(leaks, "doc_id", "left_anti"), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
