@@ -70,7 +70,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     path = new_run_dir(spark, "archives")
     warc.write_warc(_read(spark, folder, "pages"), path)
     page = lambda name: F.regexp_extract(name, "^<urn:page:([^:]*)", 1).try_cast("long")
-    records = warc.read_warc(spark, path).where("whole").select(
+    whole = F.when(F.col("whole"), True).otherwise(F.raise_error(F.concat(F.lit("record not whole: "), F.coalesce("record_id", F.lit("no id")))))
+    records = warc.read_warc(spark, path).where(whole).select(
         "record_id", "type", "refers_to", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest"))
     full = records.where("type = 'response'").select(
         F.col("record_id").alias("refers_to"), F.col("payload_bytes").alias("n"), F.col("payload_digest").alias("d"))

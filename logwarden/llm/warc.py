@@ -28,11 +28,12 @@ REVISIT = 100
 
 def chunked(payload: bytes) -> bytes:
     """HTTP's chunked framing. A chunk also ends inside any text that looks
-    like the beginning of a record, so none is in the result."""
-    parts, start = [], 0
+    like the beginning of a record, so none is in the result, also not with the
+    line end that follows a chunk."""
+    parts, start, version = [], 0, VERSION.rstrip()
     while start < len(payload):
         stop = min(len(payload), start + CHUNK)
-        mark = payload.find(VERSION, start, stop + len(VERSION))
+        mark = payload.find(version, start, stop + len(version))
         if mark >= 0:
             stop = min(stop, mark + 4)
         parts += [b"%x\r\n" % (stop - start), payload[start:stop], b"\r\n"]

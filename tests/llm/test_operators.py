@@ -158,11 +158,12 @@ def test_url_rules(spark):
 def test_archives_round_trip(spark, tmp_path):
     """Pages come back whole in small segments, also one that quotes an archive."""
     pages = [(1, "http://a/ b", "x" * 500), (2, None, "x" * 500), (3, "http://c", None), (4, "http://d", "short"), (5, "http://e", "short"),
-             (6, "http://f", "quoted\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n" + "é" * 300)]
+             (6, "http://f", "quoted\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n" + "é" * 300),
+             (7, "http://g", "ends in\r\n\r\nWARC/1.1")]
     path = str(tmp_path / "archives")
     warc.write_warc(spark.createDataFrame(pages, "page_id long, url string, html string"), path, segment=90)
     records = {int(re.match(r"<urn:page:(\d+)", r.record_id)[1]): r for r in warc.read_warc(spark, path).collect()}
-    assert {k: r.type for k, r in records.items()} == {1: "response", 2: "revisit", 3: "response", 4: "response", 5: "response", 6: "response"}
+    assert {k: r.type for k, r in records.items()} == {1: "response", 2: "revisit", 3: "response", 4: "response", 5: "response", 6: "response", 7: "response"}
     assert records[2].refers_to == records[1].record_id and all(r.whole for r in records.values())
     for page, _, html in pages:
         if page != 2:
