@@ -146,10 +146,11 @@ def _previous_factors(lot: pa.Table) -> pa.RecordBatch:
     """Spans of bytes in a lot of tiles whose strings occur earlier in it."""
     tile = lot["tile"].combine_chunks()
     docs, starts, strings = (lot[c].to_numpy() for c in ("doc_id", "start", "strings"))
-    same, sent = lot["same"].to_numpy(), ~np.asarray(tile.is_null())
-    # Tiles arrive by text and place: all but the first place of a text repeat as a whole.
+    meets, same, sent = lot["meets"].to_numpy(), lot["same"].to_numpy(), ~np.asarray(tile.is_null())
+    # Tiles arrive by key, text and place: all but the first place of a text
+    # repeat as a whole. Copies sent without their text have keys of their own.
     new = np.ones(len(same), bool)
-    new[1:] = same[1:] != same[:-1]
+    new[1:] = (same[1:] != same[:-1]) | (meets[1:] != meets[:-1])
     leader = np.maximum.accumulate(np.where(new, np.arange(len(same)), 0))
     whole = ~sent | (docs != docs[leader]) | (starts != starts[leader])
     out = [(docs[whole], starts[whole], starts[whole] + strings[whole] + LENGTH - 1)]

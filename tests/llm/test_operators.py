@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,6 +41,13 @@ def empty(spark):
     return spark.createDataFrame([], "doc_id long, text string")
 
 
+def test_first_copies_stay():
+    """A later copy, sent without its text, may arrive just before the first one."""
+    lot = pa.table({"meets": [1, 2], "same": [9, 9], "doc_id": [5, 3], "start": [0, 0], "strings": pa.array([11, 11], pa.int32()),
+                    "tile": pa.array([None, bytes(range(110))], pa.binary())})
+    assert repeats._previous_factors(lot).to_pylist() == [{"doc_id": 5, "start": 0, "end": 110}]
+
+
 def test_near_duplicates(docs, texts, empty):
     sets = []
     for text in texts:
@@ -188,6 +196,13 @@ def test_token_counts(spark, docs, texts):
     assert all(r.n_tokens == len(library.encode(r.text or "")) for r in token_counts.count_tokens(rows, model).collect())
 
 
+def test_long_runs_of_blanks_are_encoded():
+    from tokenizers import Tokenizer
+    file = tokenizer("byte_bpe_50k.json").decode()
+    text = "a" + " " * 1_000_000 + "b"
+    assert packing.Encoder(file)(text) == np.array(Tokenizer.from_str(file).encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 def test_packing(spark, docs, texts, empty):
     from tokenizers import Tokenizer
     file = tokenizer("byte_bpe_50k.json").decode()
