@@ -172,9 +172,27 @@ class Encoder(dict):
         ranks = {bytes(map(symbols.__getitem__, token)): i for token, i in ids.items()}
         self.library = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
         self.special = [*special]
+        self.file = tokenizer
 
     def encode(self, text: str) -> bytes:
-        return self.library.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+        try:
+            return self.library.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+        except ValueError:  # very long runs of white space
+            return np.array(self.slow(False).encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def slow(self, special_is_text: bool):
+        """The file's own library: slower, but takes any text."""
+        import tokenizers
+        library = tokenizers.Tokenizer.from_str(self.file)
+        library.encode_special_tokens = special_is_text
+        return library
+
+    def plain(self, text: str) -> list[int]:
+        """Token ids with the strings of special tokens taken as text."""
+        try:
+            return self.library.encode_ordinary(text)
+        except ValueError:
+            return self.slow(True).encode(text, add_special_tokens=False).ids
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace() or any(x in word for x in self.special):
