@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwarden.llm import (decontamination, jaccard, language, packing, repeats, search, token_counts, toxicity,
+from logwarden.llm import (alignment, decontamination, jaccard, language, packing, repeats, search, token_counts, toxicity,
                            url_rules, warc)
 from logwarden.session import new_run_dir
 
@@ -99,3 +99,12 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Where each piece of each document goes in training sequences of 1024 tokens."""
     return packing.pack_documents(_read(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json", tokenizers).decode())
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how common its links are."""
+    aligned = alignment.align_tokens(_read(spark, folder, "documents").select("doc_id", "text"),
+                                     _tokenizer("byte_bpe_50k.json", tokenizers).decode(), _tokenizer("piece_bpe_32k.model", tokenizers))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    kept = aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "a", "b", "times")
+    return alignment.rate_links(kept).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
