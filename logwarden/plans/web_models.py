@@ -8,13 +8,14 @@ import random
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.models import registry
 from logwarden.models.common import load_model, save_model
-from logwarden.models.web import (VoteFitter, fit_forest, fit_lr, fit_svm, svm_margin_prediction,
-                                  training_frame, vote_setting_name)
+from logwarden.models.linear import Problem, fit_together, linear_stage
+from logwarden.models.web import fit_forest, fit_vote_members, training_frame, vote_setting_name
 from logwarden.operators import metrics, sampling, web
 from logwarden.operators.text_features import fit_tfidf, stop_words, word_term_stages
 from logwarden.plans.features import labelled_v1, labelled_v2, naive_bayes_params
@@ -60,41 +61,46 @@ def _prepared(featurizer: PipelineModel, rows: DataFrame) -> DataFrame:
                                              "features")
 
 
+def _featurized_folds(rows: DataFrame, fold_col: str, folds: list[int], featurize) -> list[tuple[DataFrame, DataFrame]]:
+    """Training and held-out vectors of each fold, under the features of its training rows."""
+    def one_fold(f: int) -> tuple[DataFrame, DataFrame]:
+        train, test = rows.filter(F.col(fold_col) != f), rows.filter(F.col(fold_col) == f)
+        featurizer = featurize(train)
+        return training_frame(_prepared(featurizer, train)), training_frame(_prepared(featurizer, test))
+
+    with ThreadPoolExecutor(max(1, len(folds))) as pool:
+        return list(pool.map(one_fold, folds))
+
+
+def _release(frames: list[tuple[DataFrame, DataFrame]]) -> None:
+    for frame in (f for pair in frames for f in pair):
+        frame.unpersist()
+
+
 def search_vote(rows: DataFrame, fold_col: str, folds: list[int], settings: list[dict], featurize,
                 num_classes: int, balanced: bool) -> list[list[float]]:
     """Held-out accuracy of every setting on every fold: result[i][j] is
-    setting i on fold j. Each distinct member is fitted once per fold; folds
-    run side by side, since every solver iteration is a small job."""
-
-    def one_fold(f: int) -> list[float]:
-        train = rows.filter(F.col(fold_col) != f)
-        test = rows.filter(F.col(fold_col) == f)
-        featurizer = featurize(train)
-        ftrain = training_frame(_prepared(featurizer, train))
-        ftest = training_frame(_prepared(featurizer, test))
-        fitter = VoteFitter(ftrain, num_classes, balanced)
-        members = fitter.fit(settings)
-        scored = PipelineModel(fitter.scoring_stages(members)).transform(ftest)
-        accs = scored.agg(*[F.avg((fitter.vote_column(members, s) == F.col("label")).cast("double"))
-                            .alias(f"s{i}") for i, s in enumerate(settings)]).first()
-        fitter.release()
-        ftrain.unpersist()
-        ftest.unpersist()
-        return [float(accs[f"s{i}"] or 0.0) for i in range(len(settings))]
-
+    setting i on fold j. The members of all folds are fitted together."""
+    frames = _featurized_folds(rows, fold_col, folds, featurize)
+    fitted = fit_vote_members([train for train, _ in frames], settings, num_classes, balanced)
     with ThreadPoolExecutor(max(1, len(folds))) as pool:
-        per_fold = list(pool.map(one_fold, folds))
-    return [[per_fold[j][i] for j in range(len(folds))] for i in range(len(settings))]
+        per_fold = list(pool.map(lambda pair: pair[0].score(pair[1][1], settings), zip(fitted, frames, strict=True)))
+    _release(frames)
+    return [[accuracies[i] for accuracies in per_fold] for i in range(len(settings))]
 
 
 def fit_vote_model(rows: DataFrame, setting: dict, featurize, num_classes: int, balanced: bool) -> PipelineModel:
     featurizer = featurize(rows)
     ftrain = training_frame(_prepared(featurizer, rows))
-    fitter = VoteFitter(ftrain, num_classes, balanced)
-    members = fitter.fit([setting])
-    fitter.release()
+    members = fit_vote_members([ftrain], [setting], num_classes, balanced)[0]
     ftrain.unpersist()
-    return fitter.vote_model(members, setting, featurizer)
+    return members.model(setting, featurizer)
+
+
+def _fit_one(ftrain: DataFrame, problem: Problem, num_classes: int, prefix: str) -> PipelineModel:
+    """One linear model without calibration; it predicts the class with the highest score."""
+    classes, found = fit_together([ftrain], [[problem]], balanced=True, calibrated=False)[0]
+    return PipelineModel([linear_stage(ftrain.sparkSession, classes, found[problem], num_classes, prefix)])
 
 
 def refit_and_save(spark: SparkSession, base_dir: str, name: str, rows: DataFrame, setting: dict, featurize,
@@ -169,10 +175,9 @@ def train_web_svm_small(spark: SparkSession, base_dir: str) -> DataFrame:
     train, test = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
     featurizer = rich_featurizer(True, 100, True, 1)(train)
     ftrain = training_frame(_prepared(featurizer, train))
-    classes = sorted(r[0] for r in ftrain.select(F.col("label").cast("int")).distinct().collect())
-    member = fit_svm(ftrain, 1.0, classes, "svm_", balanced=True, calibrate=False)
-    scored = PipelineModel(member.stages).transform(_prepared(featurizer, test))
-    pred = scored.select("label", svm_margin_prediction("svm_", classes).alias("prediction"))
+    model = _fit_one(ftrain, Problem("margins", 1.0), V2_CLASSES, "svm_")
+    ftrain.unpersist()
+    pred = model.transform(_prepared(featurizer, test)).select("label", F.col("svm_pred").alias("prediction"))
     return metrics.accuracy(pred, "label", "prediction").select(F.col("n").alias("n_test"), "accuracy")
 
 
@@ -224,8 +229,10 @@ def train_web_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = _holdout(labelled_v2(spark, base_dir))
     train, test = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
     featurizer = rich_featurizer(True)(train)
-    member = fit_lr(training_frame(_prepared(featurizer, train)), 1.0, "lr_", balanced=True, max_iter=1000)
-    scored = PipelineModel(member.stages).transform(_prepared(featurizer, test)) \
+    ftrain = training_frame(_prepared(featurizer, train))
+    model = _fit_one(ftrain, Problem("softmax", 1.0), V2_CLASSES, "lr_")
+    ftrain.unpersist()
+    scored = model.transform(_prepared(featurizer, test)) \
         .select(F.col("label").cast("int").alias("actual"), F.col("lr_pred").cast("int").alias("predicted"))
     present = sorted(r[0] for r in test.select(F.col("label").cast("int")).distinct().collect())
     report = metrics.class_report(scored, present, with_means=False, class_col="label")
@@ -241,7 +248,9 @@ def cv_web_forest(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     for f in range(k):
         train, test = rows.filter(F.col("fold") != f), rows.filter(F.col("fold") == f)
         featurizer = rich_featurizer(True)(train)
-        member = fit_forest(training_frame(_prepared(featurizer, train)), 100, "rf_")
+        ftrain = training_frame(_prepared(featurizer, train))
+        member = fit_forest(ftrain, 100, "rf_")
+        ftrain.unpersist()
         scored = PipelineModel(member.stages).transform(_prepared(featurizer, test))
         accs.append(float(scored.agg(F.avg((F.col("rf_pred") == F.col("label")).cast("double"))).first()[0] or 0.0))
     featurizer = rich_featurizer(True)(rows)
@@ -259,17 +268,14 @@ def train_web_svm_v1(spark: SparkSession, base_dir: str) -> DataFrame:
     """First scheme: linear SVM (C 10) on unigram TF-IDF, stratified 4-fold.
     The SVM fitted on all rows, with calibrated probabilities, is saved."""
     rows = _v1_folds(spark, base_dir)
+    frames = _featurized_folds(rows, "fold", [0, 1, 2, 3], rich_featurizer(False, None, False, 1))
+    problem = Problem("margins", 10.0)
+    fitted = fit_together([train for train, _ in frames], [[problem]] * 4, balanced=False, calibrated=False)
     out = []
-    for f in range(4):
-        train, test = rows.filter(F.col("fold") != f), rows.filter(F.col("fold") == f)
-        featurizer = rich_featurizer(False, None, False, 1)(train)
-        ftrain = training_frame(_prepared(featurizer, train))
-        classes = sorted(r[0] for r in ftrain.select(F.col("label").cast("int")).distinct().collect())
-        member = fit_svm(ftrain, 10.0, classes, "svm_", balanced=False, calibrate=False)
-        scored = PipelineModel(member.stages).transform(_prepared(featurizer, test))
-        acc = scored.agg(F.avg((svm_margin_prediction("svm_", classes) == F.col("label")).cast("double"))).first()[0]
-        out.append((f, float(acc or 0.0)))
-        ftrain.unpersist()
+    for f, ((classes, found), (_, test)) in enumerate(zip(fitted, frames, strict=True)):
+        scored = linear_stage(spark, classes, found[problem], V1_CLASSES, "svm_").transform(test)
+        out.append((f, float(scored.agg(F.avg((F.col("svm_pred") == F.col("label")).cast("double"))).first()[0] or 0.0)))
+    _release(frames)
     refit_and_save(spark, base_dir, "web_svm_v1", rows, {"svm_c": 10.0, "kernel": "linear"},
                    rich_featurizer(False, None, False, 1), V1_CLASSES, balanced=False)
     return spark.createDataFrame(out, "fold int, accuracy double")
@@ -326,14 +332,10 @@ def soft_vote(spark: SparkSession, base_dir: str) -> DataFrame:
     setting = {"svm_c": 1.0, "kernel": "linear", "alpha": 1.0, "lr_c": 1.0}
     featurizer = rich_featurizer(True)(train)
     ftrain = training_frame(_prepared(featurizer, train))
-    fitter = VoteFitter(ftrain, V2_CLASSES, balanced=True)
-    members = fitter.fit([setting])
-    model = fitter.vote_model(members, setting, featurizer)
-    from pyspark.ml.functions import vector_to_array
-    scored = model.transform(test)
-    nb = members[("nb", 1.0)].prob_col
-    lr = members[("lr", 1.0)].prob_col
-    svm = members[("svm", 1.0, "linear")].prob_col
+    members = fit_vote_members([ftrain], [setting], V2_CLASSES, balanced=True)[0]
+    ftrain.unpersist()
+    svm, nb, lr = (m.prob_col for m in members.parts(setting))
+    scored = members.model(setting, featurizer).transform(test)
     return scored.select("record_id", F.col("label").cast("int").alias("label"),
                          vector_to_array(F.col(svm)).alias("svm_probability"),
                          vector_to_array(F.col(nb)).alias("nb_probability"),
