@@ -73,21 +73,46 @@ def keyed_running_count(df: DataFrame, keys: Sequence[str], order: Sequence[Colu
 
 
 def running_max_before(df: DataFrame, order: Sequence[Column | str], bucket: Column, value: str,
-                       out: str) -> DataFrame:
+                       out: str, keys: Sequence[str] = ()) -> DataFrame:
     """The largest ``value`` among all rows before each row in ``order``
-    (null for the first row), over the whole table.
+    (null for the first row), over the whole table or within each key.
 
     Rows are scanned within buckets of ``bucket`` (non-decreasing in
     ``order``); the maxima of earlier buckets come from a per-bucket summary
     of one row per bucket.
     """
-    within = (Window.partitionBy("_bkt").orderBy(*order)
+    part = [*keys, "_bkt"]
+    within = (Window.partitionBy(*part).orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, -1))
     local = (df.withColumn("_bkt", bucket)
              .withColumn("_local", F.max(value).over(within)))
-    summary = local.groupBy("_bkt").agg(F.max(value).alias("_bmax"))
-    before = Window.orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.withColumn("_carry", F.max("_bmax").over(before)).select("_bkt", "_carry")
-    return (local.join(summary, "_bkt", "left")
+    summary = local.groupBy(*part).agg(F.max(value).alias("_bmax"))
+    before = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.withColumn("_carry", F.max("_bmax").over(before)).select(*part, "_carry")
+    return (local.join(summary, part, "left")
             .withColumn(out, F.greatest(F.col("_local"), F.col("_carry")))
             .drop("_bkt", "_local", "_carry"))
+
+
+def running_falls(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], bucket: Column, value: str,
+                  out: str) -> DataFrame:
+    """Per key, in ``order``: how often ``value`` has been smaller than in the
+    row before, up to and including each row."""
+    part = [*keys, "_bkt"]
+    rows = Window.partitionBy(*part).orderBy(*order)
+    so_far = rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = (df.withColumn("_bkt", bucket)
+             .withColumn("_fall", F.coalesce(F.col(value) < F.lag(value).over(rows), F.lit(False)).cast("int"))
+             .withColumn("_falls", F.sum("_fall").over(so_far))
+             .withColumn("_row", F.row_number().over(rows)))
+    summary = local.groupBy(*part).agg(F.max("_falls").alias("_inside"), F.min_by(value, "_row").alias("_first"),
+                                       F.max_by(value, "_row").alias("_last"))
+    # A fall between two buckets counts for all rows of the second one.
+    per_key = Window.partitionBy(*keys).orderBy("_bkt")
+    between = F.coalesce(F.col("_first") < F.lag("_last").over(per_key), F.lit(False)).cast("int")
+    before = per_key.rowsBetween(Window.unboundedPreceding, -1)
+    summary = (summary.withColumn("_between", between)
+               .withColumn("_carry", F.coalesce(F.sum(F.col("_inside") + F.col("_between")).over(before), F.lit(0)) + F.col("_between"))
+               .select(*part, "_carry"))
+    return (local.join(summary, part, "left").withColumn(out, (F.col("_falls") + F.col("_carry")).cast("int"))
+            .drop("_bkt", "_fall", "_falls", "_row", "_carry"))

@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwarden.functions.timefmt import MICROS_PER_SECOND, parse_utc_datetime
 from logwarden.operators import icmp, metrics
 from logwarden.operators.enrich import technique_id
+from logwarden.operators.scan import running_falls
 from logwarden.operators.trailing import trailing_count, window_snapshot as snapshot
 from logwarden.sources.tables import read_table
 
 TRAILING_SECONDS = 60
+# Lines of a capture file to a bucket of a scan in file order.
+LINES_PER_BUCKET = 1 << 16
 
 
 def parse_icmp_capture(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -51,6 +55,25 @@ def flood_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("line_id", "ts", "src_ip", "type", "count", "prediction", "technique_id")
 
 
+def flood_alerts_undated(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Floods in capture files that carry only a time of day. Each fall in a
+    file's times begins a new day, so a flood over midnight counts as one."""
+    capture = read_table(spark, base_dir, "icmp_capture").select("line_id", "line", "file_path", "line_no")
+    return undated_floods(icmp.parse_icmp_capture(capture)).select("line_id", "day", "time_of_day", "src_ip", "count", "prediction")
+
+
+def undated_floods(packets: DataFrame) -> DataFrame:
+    """Trailing counts and flood predictions of parsed packets without a date."""
+    time = F.unix_micros(parse_utc_datetime(F.lit("1970-01-01"), F.col("time_of_day")))
+    timed = packets.filter(F.col("parse_ok") & F.col("ts").isNull()).withColumn("_time", time).filter(F.col("_time").isNotNull())
+    order = [F.col("line_no"), F.col("line_id")]
+    days = running_falls(timed, ["file_path"], order, F.floor(F.col("line_no") / F.lit(LINES_PER_BUCKET)), "_time", "day")
+    moment = F.timestamp_micros(F.col("day").cast("long") * F.lit(86_400 * MICROS_PER_SECOND) + F.col("_time"))
+    placed = days.withColumns({"_moment": moment, "_source": F.struct("file_path", "src_ip")})
+    counted = trailing_count(placed, "_source", "_moment", ["line_no", "line_id"], F.col("type") == "request", TRAILING_SECONDS)
+    return counted.withColumn("prediction", icmp.flood_prediction(F.col("count"))).drop("_time", "_moment", "_source")
+
+
 def flood_source_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per source: requests, flood-flagged packets, peak count, flood period
     and number of hosts it targeted."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logwarden.functions.timefmt import utc_floor
 from logwarden.operators import web
-from logwarden.operators.enrich import technique_id
+from logwarden.operators.enrich import small_side, technique_id
 from logwarden.operators.scan import running_max_before
 from logwarden.sources.tables import read_table
 
@@ -88,6 +88,26 @@ def late_event_policy(spark: SparkSession, base_dir: str, delay_seconds: int = 6
     return late_events(events, delay_seconds).select("record_id", "ts", "watermark", "late")
 
 
+def changed_labels(events: DataFrame) -> DataFrame:
+    """Events whose label in arrival order (record_id) differs from that in
+    event-time order. Only clients with an event that arrived after a newer
+    one are scanned in both orders; all others have equal labels. Needs
+    ``shipped_at``, non-decreasing in record_id."""
+    arrival = utc_floor(F.col("shipped_at"), 60)
+    newest = running_max_before(events.select("record_id", "ip", "ts", "shipped_at"), [F.col("record_id")], arrival, "ts", "_newest", ["ip"])
+    disordered = newest.where(F.col("ts") < F.col("_newest")).select("ip").distinct()
+    both = web.failed_login_streak(events.join(small_side(disordered), "ip", "left_semi"), out="final_count")
+    both = web.failed_login_streak(both, order=("record_id",), bucket=arrival, out="live_count")
+    label = lambda count: web.label_v2(F.col(count), F.col("status"), F.col("referrer"), F.col("url"))
+    return both.withColumns({"live_label": label("live_count"), "final_label": label("final_count")}).where("live_label != final_label")
+
+
+def correct_live_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Corrections to the live brute-force labels once late records are in."""
+    events = web.parse_access_strict(read_table(spark, base_dir, "web_access"), keep=("shipped_at",))
+    return changed_labels(events).select("record_id", "ip", "ts", "live_count", "final_count", "live_label", "final_label")
+
+
 def write_web_labels(spark: SparkSession, base_dir: str, out_dir: str, scheme: str = "v2") -> None:
     """Write a labelled training set as CSV with a header: ``logs, label``
     (first scheme) or ``logs, count, label`` (served scheme)."""

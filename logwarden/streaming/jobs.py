@@ -24,7 +24,7 @@ from logwarden.plans.ingest import (ACCESS_EVENT_COLUMNS, PACKET_COLUMNS, STATEM
 from logwarden.operators.db import flat_db_line
 from logwarden.session import new_run_dir
 from logwarden.sources.tables import read_table, stream_table
-from logwarden.streaming.carry import run_scan, streaks, trailing
+from logwarden.streaming.carry import arrival_watermark, run_scan, streaks, trailing
 from logwarden.streaming.runner import await_all, run_append, run_tables
 
 
@@ -131,6 +131,22 @@ def stream_login_streak(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("record_id", "ip", "count")
 
 
+def stream_late_events_job(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
+                           delay_seconds: int = 60, max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Every access event with the watermark at its arrival; late ones are tagged, not dropped."""
+    events = web.parse_access_strict(stream_table(spark, source_dir, "web_access", max_files))
+    late = F.coalesce(F.col("ts") < F.col("watermark"), F.lit(False)).alias("late")
+    return run_scan(events, arrival_watermark("ts", "record_id", delay_seconds),
+                    lambda rows: rows.select("record_id", "ts", "watermark", late), out_dir, checkpoint, available_now=available_now)
+
+
+def stream_late_event_policy(spark: SparkSession, base_dir: str, delay_seconds: int = 60) -> DataFrame:
+    """Live tagging of late access events (final result of the stream)."""
+    out, ckpt = _dirs(spark, "late-events")
+    await_all(stream_late_events_job(spark, base_dir, out, ckpt, delay_seconds))
+    return spark.read.parquet(out).select("record_id", "ts", "watermark", "late")
+
+
 def stream_prior_hits_job(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                           max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     rows = scoring_fields(stream_table(spark, source_dir, "tagged_events", max_files))
