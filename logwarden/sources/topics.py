@@ -1,4 +1,4 @@
-"""Message-topic sources and sinks, and tailing of log folders.
+"""Message-topic sources and sinks.
 
 The topic functions use Spark's Kafka connector, which must be on the
 classpath of the cluster; the decoding step works on any DataFrame shaped
@@ -35,18 +35,6 @@ def write_topic(records: DataFrame, servers: str, checkpoint: str):
             .option("checkpointLocation", checkpoint).start())
 
 
-def tail_logs(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
-    """Stream the text lines of several log folders, each tagged with its log
-    type. New files are picked up as they appear (rotate logs into files)."""
-    out = None
-    for log_type, folder in folders.items():
-        lines = (spark.readStream.text(folder)
-                 .select(F.lit(log_type).alias("type"), F.col("_metadata.file_path").alias("path"),
-                         F.col("value").alias("message")))
-        out = lines if out is None else out.unionByName(lines)
-    return out
-
-
 SHIPPER_ENVELOPE = T.StructType([
     T.StructField("@timestamp", T.StringType()),
     T.StructField("message", T.StringType()),
