@@ -29,6 +29,16 @@ def holdout(df: DataFrame, key_cols: Sequence[str], test_share: float = 0.3, see
     return df.withColumn(out, F.when(u < test_share, F.lit("test")).otherwise(F.lit("train")))
 
 
+def at_most(df: DataFrame, rows: int, seed: int = 42) -> DataFrame:
+    """All rows when there are no more than ``rows``, else a sample of about
+    that many, chosen by a hash of the whole row."""
+    n = df.count()
+    if n <= rows:
+        return df
+    slot = F.pmod(F.xxhash64(F.lit(seed), *df.columns), F.lit(1 << 30))
+    return df.where(slot < F.lit(rows * (1 << 30) // n))
+
+
 def _rank_within(df: DataFrame, keys: Sequence[str], seed: int, tiebreak: Sequence[str]) -> DataFrame:
     # Rank rows in hash order within each key. The scan is bucketed by the
     # hash's top 20 bits, so a large class is ranked by up to a million tasks

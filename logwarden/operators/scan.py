@@ -116,3 +116,19 @@ def running_falls(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
                .select(*part, "_carry"))
     return (local.join(summary, part, "left").withColumn(out, (F.col("_falls") + F.col("_carry")).cast("int"))
             .drop("_bkt", "_fall", "_falls", "_row", "_carry"))
+
+
+def numbered(df: DataFrame, order: Sequence[Column], out: str) -> DataFrame:
+    """Each row's 0-based place in ``order``, which must leave no ties.
+
+    Rows are sorted in ranges, one range a task, and a window adds up only the
+    sizes of the ranges. The ranges go to the checkpoint folder first: another
+    run of the same sort may cut them at other rows.
+    """
+    ranges = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = (ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+             .select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before")))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) - 1
+    return (ranges.withColumn("_place", place).join(sizes, "_range")
+            .withColumn(out, (F.col("_place") + F.col("_before")).cast("int")).drop("_range", "_place", "_before"))

@@ -25,8 +25,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwarden.functions.tokenize import INJECTION_SCAN, MARKUP_SCAN
+from logwarden.operators.sampling import at_most
+from logwarden.operators.scan import numbered
 
 WORD_PATTERN = r"(?U)\w\w+"
+# Training rows that a vocabulary without a size limit is read from.
+VOCABULARY_ROWS = 1 << 18
 
 
 def stop_words() -> list[str]:
@@ -92,17 +96,19 @@ def apply_stages(df: DataFrame, stages: list) -> DataFrame:
     return PipelineModel(stages).transform(df)
 
 
-def top_vocabulary(terms: DataFrame, k: int | None, terms_col: str = "terms") -> DataFrame:
-    """The k most frequent terms (all when k is None), ties by term in code
-    point order: term, n, 0-based rank. A top-k of per-term counts; the
-    ranked result is at most k rows."""
+def frequent_terms(terms: DataFrame, k: int | None, terms_col: str = "terms") -> DataFrame:
+    """The k most frequent terms (all when k is None) with their counts, most
+    frequent first, ties by term in code point order."""
     counts = (terms.select(F.explode(terms_col).alias("term"))
               .groupBy("term").agg(F.count(F.lit(1)).alias("n")))
     ordered = counts.orderBy(F.col("n").desc(), F.col("term").asc())
-    if k is not None:
-        ordered = ordered.limit(k)
-    w = Window.orderBy(F.col("n").desc(), F.col("term").asc())
-    return ordered.withColumn("rank", (F.row_number().over(w) - 1).cast("int"))
+    return ordered if k is None else ordered.limit(k)
+
+
+def top_vocabulary(terms: DataFrame, k: int | None, terms_col: str = "terms") -> DataFrame:
+    """The k most frequent terms (all when k is None), ties by term in code
+    point order: term, n, 0-based rank."""
+    return numbered(frequent_terms(terms, k, terms_col), [F.col("n").desc(), F.col("term").asc()], "rank")
 
 
 def term_counts(docs: DataFrame, id_col: str, terms_col: str = "terms") -> DataFrame:
@@ -135,16 +141,22 @@ def tfidf_long(docs: DataFrame, id_col: str, vocab: DataFrame, terms_col: str =
 
 
 def fit_tfidf(train: DataFrame, term_stages: list, k: int | None, count_col: str | None = None,
-              terms_col: str = "terms", features_col: str = "features") -> PipelineModel:
+              terms_col: str = "terms", features_col: str = "features",
+              vocabulary_rows: int = VOCABULARY_ROWS) -> PipelineModel:
     """Fit the featurizer on training rows: vocabulary (top-k, or every term)
-    and smoothed IDF from those rows only; optionally append a raw count."""
+    and smoothed IDF from those rows only; optionally append a raw count.
+
+    A vocabulary of every term is part of the model and grows with the rows it
+    comes from, so with k None it and its IDF are taken from a sample of about
+    ``vocabulary_rows`` rows when there are more."""
     with_terms = apply_stages(train, term_stages).select(terms_col).cache()
-    n_docs = with_terms.count()
-    vocab = top_vocabulary(with_terms, k, terms_col)
-    dfreq = (with_terms.select(F.array_distinct(terms_col).alias("t"))
+    fitted_on = with_terms if k is not None else at_most(with_terms, vocabulary_rows)
+    n_docs = fitted_on.count()
+    vocab = frequent_terms(fitted_on, k, terms_col)
+    dfreq = (fitted_on.select(F.array_distinct(terms_col).alias("t"))
              .select(F.explode("t").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("df")))
     # The vocabulary and its weights become model parameters on the driver.
-    rows = vocab.join(dfreq, "term").orderBy("rank").select("term", "df").collect()
+    rows = vocab.join(dfreq, "term").orderBy(F.col("n").desc(), "term").select("term", "df").collect()
     with_terms.unpersist()
     terms = [r["term"] for r in rows]
     idf = [math.log((1.0 + n_docs) / (1.0 + r["df"])) + 1.0 for r in rows]

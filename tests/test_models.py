@@ -130,3 +130,20 @@ def test_random_fourier_features_approximate_rbf_kernel_and_persist(spark):
         for b in range(6):
             exact = math.exp(-0.5 * float(np.sum((points[a] - points[b]) ** 2)))
             assert float(z[a] @ z[b]) == pytest.approx(exact, abs=0.08)
+
+
+def test_ranks_of_a_whole_vocabulary(spark):
+    """All terms ranked in several ranges as one sort would rank them."""
+    words = [f"w{i}" for i in range(500) for _ in range(1 + i % 7)]
+    docs = spark.createDataFrame([(words[i::9],) for i in range(9)], "terms array<string>")
+    counts = Counter(words)
+    expected = sorted(counts, key=lambda w: (-counts[w], w))
+    found = tf.top_vocabulary(docs, None).collect()
+    assert [r.term for r in sorted(found, key=lambda r: r["rank"])] == expected
+    assert sorted(r["rank"] for r in found) == list(range(500))
+
+
+def test_a_vocabulary_without_limit_comes_from_a_bounded_sample(spark):
+    docs = spark.range(4000).selectExpr("concat('term', id) AS text")
+    terms = [len(tf.fit_tfidf(docs, tf.word_term_stages("text", 1), None, vocabulary_rows=n).stages[-3].vocabulary) for n in (4000, 1000)]
+    assert terms[0] == 4000 and 850 < terms[1] < 1150
