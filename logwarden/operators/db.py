@@ -10,13 +10,14 @@ from logwarden.functions.text import strip
 from logwarden.functions.timefmt import parse_iso_instant
 
 
-def parse_db_log(db_log: DataFrame) -> DataFrame:
+def parse_db_log(db_log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """General-log records to (record_id, ts_text, ts, thread_id, command,
-    sql_query); records that do not match give no row."""
+    sql_query), and the ``keep`` columns of the input; records that do not
+    match give no row."""
     p = patterns.DB_GENERAL
     v = F.col("value")
     return (db_log.filter(F.coalesce(v.rlike(p), F.lit(False)))
-            .select("record_id",
+            .select("record_id", *keep,
                     F.regexp_extract(v, p, 1).alias("ts_text"),
                     parse_iso_instant(F.regexp_extract(v, p, 1)).alias("ts"),
                     F.regexp_extract(v, p, 2).try_cast("bigint").alias("thread_id"),
@@ -24,10 +25,10 @@ def parse_db_log(db_log: DataFrame) -> DataFrame:
                     F.regexp_extract(v, p, 4).alias("sql_query")))
 
 
-def executed_statements(db_log: DataFrame) -> DataFrame:
+def executed_statements(db_log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Only ``Query`` commands (case matters): connects, quits, banners,
     continuation lines and cut records are dropped."""
-    return parse_db_log(db_log).filter(F.col("command") == "Query")
+    return parse_db_log(db_log, keep).filter(F.col("command") == "Query")
 
 
 def flat_db_line(ts_text: Column, sql_query: Column) -> Column:

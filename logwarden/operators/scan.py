@@ -118,6 +118,23 @@ def running_falls(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
             .drop("_bkt", "_fall", "_falls", "_row", "_carry"))
 
 
+def with_neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], bucket: Column,
+                    columns: Sequence[str]) -> DataFrame:
+    """Per key, in ``order``: the ``columns`` of the row before and of the row
+    after each row, as structs ``before`` and ``after`` (null at the ends)."""
+    part = [*keys, "_bkt"]
+    rows = Window.partitionBy(*part).orderBy(*order)
+    local = (df.withColumn("_bkt", bucket).withColumn("_row", F.struct(*columns))
+             .withColumns({"_place": F.row_number().over(rows), "before": F.lag("_row").over(rows),
+                           "after": F.lead("_row").over(rows)}))
+    ends = local.groupBy(*part).agg(F.min_by("_row", "_place").alias("_first"), F.max_by("_row", "_place").alias("_last"))
+    per_key = Window.partitionBy(*keys).orderBy("_bkt")
+    ends = ends.select(*part, F.lag("_last").over(per_key).alias("_earlier"), F.lead("_first").over(per_key).alias("_later"))
+    return (local.join(ends, part, "left")
+            .withColumns({"before": F.coalesce("before", "_earlier"), "after": F.coalesce("after", "_later")})
+            .drop("_bkt", "_row", "_place", "_earlier", "_later"))
+
+
 def numbered(df: DataFrame, order: Sequence[Column], out: str) -> DataFrame:
     """Each row's 0-based place in ``order``, which must leave no ties.
 

@@ -56,17 +56,18 @@ def parse_access_strict(web_access: DataFrame, keep: tuple[str, ...] = ()) -> Da
     return parsed.filter(F.col("ts").isNotNull() & F.col("size").isNotNull())
 
 
-def parse_access_loose(web_access: DataFrame, keep_unmatched: bool = False) -> DataFrame:
+def parse_access_loose(web_access: DataFrame, keep_unmatched: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Ingest parser: the first access record found anywhere in the line.
 
     url is the request up to its last space when the last token starts with
     ``HTTP/`` (that token is http_version), else the whole request.
     ts is null when the date is impossible; time_text keeps the original text. With ``keep_unmatched`` the
     result also holds rejected records, with a ``reason`` and null fields.
+    ``keep`` names further columns of the input to keep.
     """
     p = patterns.ACCESS_LOOSE
     line = shipped_line(F.col("value"))
-    base = web_access.select("record_id", F.col("value"), line.alias("_line"))
+    base = web_access.select("record_id", *keep, F.col("value"), line.alias("_line"))
     matched = F.coalesce(F.col("_line").rlike(p), F.lit(False))
     request = _extract(F.col("_line"), p, 4)
     last_token = F.regexp_extract(request, r"(?:^|\s)(\S*)$", 1)
@@ -85,13 +86,13 @@ def parse_access_loose(web_access: DataFrame, keep_unmatched: bool = False) -> D
         _extract(F.col("_line"), p, 8).alias("user_agent"),
     ]
     if not keep_unmatched:
-        return base.filter(matched).select("record_id", *fields)
+        return base.filter(matched).select("record_id", *keep, *fields)
     reason = (F.when(F.col("value").isNull(), F.lit("null_record"))
               .when(F.col("value") == "", F.lit("empty_record"))
               .when(~matched, F.lit("no_match")))
-    out = base.select("record_id", reason.alias("reason"), *[
+    out = base.select("record_id", *keep, reason.alias("reason"), *[
         F.when(matched, f) for f in fields])
-    return out.toDF("record_id", "reason", "ip", "ts", "time_text", "method", "url",
+    return out.toDF("record_id", *keep, "reason", "ip", "ts", "time_text", "method", "url",
                     "http_version", "status", "size", "referrer", "user_agent")
 
 

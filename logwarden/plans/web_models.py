@@ -36,6 +36,9 @@ ENSEMBLE_SPACE = {"svm_c": [0.1, 1.0, 10.0, 50.0], "kernel": ["linear", "rbf"],
 # Grid of the first scheme's two-member vote (18 settings).
 GRID_V1 = {"svm_c": [0.1, 1.0, 10.0], "kernel": ["linear", "rbf"], "alpha": [0.1, 1.0, 10.0]}
 RANDOM_DRAWS = 20
+# The first scheme's recipes without a search.
+SVM_V1 = {"svm_c": 10.0, "kernel": "linear"}
+VOTE_V1 = {**SVM_V1, "alpha": 1.0}
 
 
 def all_settings(space: dict) -> list[dict]:
@@ -269,15 +272,15 @@ def train_web_svm_v1(spark: SparkSession, base_dir: str) -> DataFrame:
     The SVM fitted on all rows, with calibrated probabilities, is saved."""
     rows = _v1_folds(spark, base_dir)
     frames = _featurized_folds(rows, "fold", [0, 1, 2, 3], rich_featurizer(False, None, False, 1))
-    problem = Problem("margins", 10.0)
+    problem = Problem("margins", SVM_V1["svm_c"])
     fitted = fit_together([train for train, _ in frames], [[problem]] * 4, balanced=False, calibrated=False)
     out = []
     for f, ((classes, found), (_, test)) in enumerate(zip(fitted, frames, strict=True)):
         scored = linear_stage(spark, classes, found[problem], V1_CLASSES, "svm_").transform(test)
         out.append((f, float(scored.agg(F.avg((F.col("svm_pred") == F.col("label")).cast("double"))).first()[0] or 0.0)))
     _release(frames)
-    refit_and_save(spark, base_dir, "web_svm_v1", rows, {"svm_c": 10.0, "kernel": "linear"},
-                   rich_featurizer(False, None, False, 1), V1_CLASSES, balanced=False)
+    refit_and_save(spark, base_dir, "web_svm_v1", rows, SVM_V1, rich_featurizer(False, None, False, 1), V1_CLASSES,
+                   balanced=False)
     return spark.createDataFrame(out, "fold int, accuracy double")
 
 
@@ -286,31 +289,34 @@ def train_web_vote_v1(spark: SparkSession, base_dir: str) -> DataFrame:
     Bayes (alpha 1) on unigram TF-IDF, stratified 4-fold. The vote fitted on
     all rows is saved."""
     rows = _v1_folds(spark, base_dir)
-    setting = {"svm_c": 10.0, "kernel": "linear", "alpha": 1.0}
     featurize = rich_featurizer(False, None, False, 1)
-    scores = search_vote(rows, "fold", [0, 1, 2, 3], [setting], featurize, V1_CLASSES, balanced=False)
-    refit_and_save(spark, base_dir, "web_vote_v1", rows, setting, featurize, V1_CLASSES, balanced=False)
+    scores = search_vote(rows, "fold", [0, 1, 2, 3], [VOTE_V1], featurize, V1_CLASSES, balanced=False)
+    refit_and_save(spark, base_dir, "web_vote_v1", rows, VOTE_V1, featurize, V1_CLASSES, balanced=False)
     return spark.createDataFrame([(f, a) for f, a in enumerate(scores[0])], "fold int, accuracy double")
 
 
-def tune_web_vote_grid_v1(spark: SparkSession, base_dir: str) -> DataFrame:
-    """First scheme: all 18 SVM / Bayes vote settings under stratified 4-fold
-    cross-validation; the best is refitted on all rows and saved."""
+def tune_grid_v1(spark: SparkSession, base_dir: str) -> tuple[DataFrame, str]:
+    """Search, refit the winner on all rows, save: (setting report, path)."""
     rows = _v1_folds(spark, base_dir)
     settings = all_settings(GRID_V1)
     featurize = rich_featurizer(False, None, False, 2)
     scores = search_vote(rows, "fold", [0, 1, 2, 3], settings, featurize, V1_CLASSES, balanced=False)
     means = [sum(s) / len(s) for s in scores]
     best = _best(means)
-    refit_and_save(spark, base_dir, "web_vote_grid_v1", rows, settings[best], featurize, V1_CLASSES, balanced=False)
+    path = refit_and_save(spark, base_dir, "web_vote_grid_v1", rows, settings[best], featurize, V1_CLASSES, balanced=False)
     return spark.createDataFrame(
         [(s["svm_c"], s["kernel"], s["alpha"], m, i == best) for i, (s, m) in enumerate(zip(settings, means))],
-        "svm_c double, kernel string, alpha double, mean_accuracy double, best boolean")
+        "svm_c double, kernel string, alpha double, mean_accuracy double, best boolean"), path
 
 
-def tune_web_vote_random_v1(spark: SparkSession, base_dir: str) -> DataFrame:
-    """First scheme: 20 drawn settings of the three-member vote, folds
-    grouped by client; the best is refitted on all rows and saved."""
+def tune_web_vote_grid_v1(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First scheme: all 18 SVM / Bayes vote settings under stratified 4-fold
+    cross-validation; the best is refitted on all rows and saved."""
+    return tune_grid_v1(spark, base_dir)[0]
+
+
+def tune_random_v1(spark: SparkSession, base_dir: str) -> tuple[DataFrame, str]:
+    """Search, refit the winner on all rows, save: (setting report, path)."""
     rows = labelled_v1(spark, base_dir).withColumn("grp", sampling.first_dotted_quad(F.col("logs")))
     folded = sampling.group_folds(rows, "grp", 4).checkpoint(eager=True)
     settings = drawn_settings(ENSEMBLE_SPACE)
@@ -318,10 +324,47 @@ def tune_web_vote_random_v1(spark: SparkSession, base_dir: str) -> DataFrame:
     scores = search_vote(folded, "fold", [0, 1, 2, 3], settings, featurize, V1_CLASSES, balanced=True)
     means = [sum(s) / len(s) for s in scores]
     best = _best(means)
-    refit_and_save(spark, base_dir, "web_vote_random_v1", folded, settings[best], featurize, V1_CLASSES, balanced=True)
+    path = refit_and_save(spark, base_dir, "web_vote_random_v1", folded, settings[best], featurize, V1_CLASSES, balanced=True)
     return spark.createDataFrame([(vote_setting_name(s), m, i == best)
                                   for i, (s, m) in enumerate(zip(settings, means))],
-                                 "setting string, mean_accuracy double, best boolean")
+                                 "setting string, mean_accuracy double, best boolean"), path
+
+
+def tune_web_vote_random_v1(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First scheme: 20 drawn settings of the three-member vote, folds
+    grouped by client; the best is refitted on all rows and saved."""
+    return tune_random_v1(spark, base_dir)[0]
+
+
+def score_saved(spark: SparkSession, rows: DataFrame, paths: dict[str, str]) -> DataFrame:
+    """How often each saved model, loaded again, predicts the label of rows
+    from their log text: recipe, n, accuracy."""
+    logs, found = rows.select("logs", "label"), []
+    for recipe, path in paths.items():
+        right = (F.col("prediction") == F.col("label")).cast("double")
+        found.append(load_model(path).transform(logs).agg(F.count(F.lit(1)).alias("n"), F.avg(right).alias("accuracy"))
+                     .select(F.lit(recipe).alias("recipe"), "n", "accuracy").first())
+    return spark.createDataFrame(found, "recipe string, n long, accuracy double")
+
+
+def save_web_models_v1(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first scheme's four models, fitted on all labelled events and saved
+    with their features, each loaded again and scored on the same events.
+    Models that a job of this session has saved already are not fitted again."""
+    rows = labelled_v1(spark, base_dir).checkpoint(eager=True)
+
+    def fitted(name: str, setting: dict) -> str:
+        return refit_and_save(spark, base_dir, name, rows, setting, rich_featurizer(False, None, False, 1), V1_CLASSES,
+                              balanced=False)
+
+    recipes = {"svm": ("web_svm_v1", lambda: fitted("web_svm_v1", SVM_V1)),
+               "vote": ("web_vote_v1", lambda: fitted("web_vote_v1", VOTE_V1)),
+               "vote_grid": ("web_vote_grid_v1", lambda: tune_grid_v1(spark, base_dir)[1]),
+               "vote_random": ("web_vote_random_v1", lambda: tune_random_v1(spark, base_dir)[1])}
+    # Their solvers run many short jobs, which share the cores well.
+    with ThreadPoolExecutor(len(recipes)) as pool:
+        paths = dict(zip(recipes, pool.map(lambda r: registry.saved_model_path(r[0], base_dir, r[1]), recipes.values()), strict=True))
+    return score_saved(spark, rows, paths)
 
 
 def soft_vote(spark: SparkSession, base_dir: str) -> DataFrame:
