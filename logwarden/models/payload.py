@@ -28,11 +28,13 @@ def fit_xss_model(train: DataFrame, c: float = 1.0, text: str = "query") -> Pipe
 
 
 def predict_xss(model: PipelineModel, rows: DataFrame, threshold: float = 0.5,
-                out: str = "predicted") -> DataFrame:
-    """2 when the probability of the scripting class reaches ``threshold``, else 0."""
+                out: str = "predicted", probability: str | None = None) -> DataFrame:
+    """2 when the probability of the scripting class reaches ``threshold``,
+    else 0. ``probability`` names a column to keep that probability in."""
     scored = model.transform(rows)
     pred = F.when(positive_probability() >= threshold, F.lit(XSS_LABEL)).otherwise(F.lit(0))
-    return scored.select(*[F.col(c) for c in rows.columns], pred.alias(out))
+    kept = [positive_probability().alias(probability)] if probability else []
+    return scored.select(*[F.col(c) for c in rows.columns], *kept, pred.alias(out))
 
 
 def fit_sqli_model(train: DataFrame, text: str = "query", seed: int = 42) -> PipelineModel:

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwarden.models import registry
 from logwarden.models.common import load_model, save_model
 from logwarden.models.payload import fit_sqli_model, fit_xss_model, predict_sqli, predict_xss
 from logwarden.operators import db, metrics, sampling
@@ -48,6 +49,26 @@ def train_xss_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return train_xss(spark, base_dir)[0]
 
 
+def probe_xss(spark: SparkSession, base_dir: str, model_path: str, threshold: float = 0.7) -> DataFrame:
+    """The saved scripting model's verdict on each labelled payload that it
+    wasn't trained on."""
+    probes = _split(spark, base_dir, (0, 2)).filter(F.col("split") == "test").select("query", "label")
+    return predict_xss(load_model(model_path), probes, threshold, "prediction", "probability") \
+        .select("query", "label", "probability", "prediction")
+
+
+def probe_accuracy(verdicts: DataFrame) -> DataFrame:
+    """Number of probes and the percentage judged right, for reports."""
+    return metrics.accuracy(verdicts, "label", "prediction").select("n", (100 * F.col("accuracy")).alias("percent_right"))
+
+
+def validate_xss_model(spark: SparkSession, base_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Held-out payloads judged by the saved scripting model at a stricter
+    threshold than the served one; ``probe_accuracy`` sums them up."""
+    path = registry.saved_model_path("xss", base_dir, lambda: train_xss(spark, base_dir)[1])
+    return probe_xss(spark, base_dir, path, threshold)
+
+
 def train_sqli_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Injection model: test size and accuracy on the 30% holdout."""
     return train_sqli(spark, base_dir)[0]
