@@ -13,7 +13,7 @@ from logwarden.session import new_run_dir
 
 # Hosts and beginnings of paths whose pages are taken or left out.
 URL_RULES = """SELECT * FROM VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'),
-    ('example.org', '/en/1', 'allow'), ('com', '/fr/', 'allow'), ('com', '/de/', 'block') AS rules(host, path, verdict)"""
+    ('example.org', '/en/1', 'block'), ('com', '/fr/', 'allow'), ('com', '/de/', 'block') AS rules(host, path, verdict)"""
 TOKENS_WANTED = 4096
 
 

@@ -11,8 +11,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from logwarden.llm import (components, decontamination, jaccard, language, packing, repeats, search, token_counts,
-                           toxicity, url_rules, warc)
+from logwarden.llm import (components, decontamination, jaccard, language, packing, queries, repeats, search,
+                           token_counts, toxicity, url_rules, warc)
 
 RANDOM = random.Random(5)
 VOCABULARY = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in "lmnrst"]
@@ -163,6 +163,17 @@ def test_url_rules(spark):
     assert len(found) == 2 * len(cases) and all((r.rule, r.verdict) == cases[r.url] for r in found)
 
 
+def test_listed_addresses(spark, tmp_path):
+    """Every listed rule gives its own verdict."""
+    cases = {"http://a.org/x": ("org/", "allow"), "http://example.org/es/1": ("example.org/es/", "block"),
+             "http://example.org/en/12": ("example.org/en/1", "block"), "http://example.org/en/2": ("org/", "allow"),
+             "http://b.com/fr/": ("com/fr/", "allow"), "http://b.com/de/": ("com/de/", "block"), "http://b.com/": (None, "allow")}
+    urls = list(cases)
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = queries.url_verdicts(spark, str(tmp_path)).collect()
+    assert {urls[r.page_id]: (r.rule, r.verdict) for r in found} == cases
+
+
 def test_archives_round_trip(spark, tmp_path):
     """Pages come back whole in small segments, also one that quotes an archive."""
     pages = [(1, "http://a/ b", "x" * 500), (2, None, "x" * 500), (3, "http://c", None), (4, "http://d", "short"), (5, "http://e", "short"),
