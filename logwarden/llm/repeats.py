@@ -5,8 +5,9 @@ corpus is too large for one suffix array, so it is split in such a way that
 equal strings always meet: each 100-byte string belongs to its anchor, the
 32-byte gram in it with the smallest hash. Neighbouring strings mostly share
 their anchor and travel together as one short tile of text. Tiles whose anchor
-occurs once can't repeat and stay behind. The others are brought together by
-anchor, and a suffix array over each lot of tiles gives the longest previous
+occurs once can't repeat and stay behind. Most others are copies of one tile,
+known by its hash. Only where tiles of an anchor differ, their text is brought
+together by anchor, and a suffix array over each lot of tiles gives the longest previous
 factors: with equal suffixes in text order, the entry before a suffix is the
 previous smaller position, and its match starts earlier.
 """
@@ -69,13 +70,21 @@ def tiles(chunk: Chunk) -> Tiles:
 
 
 def _repeated_anchors(docs: DataFrame) -> DataFrame:
+    """Anchors of more than one tile: how many, and whether their texts differ."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch.column(1)):
-                anchors, n = np.unique(tiles(chunk).anchors, return_counts=True)
-                yield pa.record_batch([pa.array(anchors.view(np.int64)), pa.array(n)], ["anchor", "n"])
+                found = tiles(chunk)
+                texts = _text_hashes(chunk.data, found.starts, found.starts + found.strings + LENGTH - 1).view(np.int64)
+                order = np.argsort(found.anchors)
+                anchors, texts = found.anchors[order], texts[order]
+                first = np.flatnonzero(np.concatenate([[True], anchors[1:] != anchors[:-1]])[:len(anchors)])
+                least, most = (f.reduceat(texts, first) if len(first) else texts for f in (np.minimum, np.maximum))
+                yield pa.record_batch([pa.array(anchors[first].view(np.int64)), pa.array(np.diff(first, append=len(anchors))), pa.array(least), pa.array(most)],
+                                      ["anchor", "n", "least", "most"])
 
-    return docs.mapInArrow(counted, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
+    return (docs.mapInArrow(counted, "anchor long, n long, least long, most long").groupBy("anchor")
+            .agg(F.sum("n").alias("n"), (F.min("least") != F.max("most")).alias("differ")).where("n > 1"))
 
 
 def _text_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -87,9 +96,10 @@ def _text_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 _TILE_SCHEMA = "meets long, same long, doc_id long, start long, strings int, tile binary"
 
 
-def _tile_rows(docs: DataFrame, known, often) -> DataFrame:
-    """The tiles that may repeat, with their text. Of tiles with equal text, a
-    chunk sends the first one's text only; the others are known to repeat."""
+def _tile_rows(docs: DataFrame, known, differing, often) -> DataFrame:
+    """The tiles that may repeat, with their text if their anchor has differing
+    ones and else an empty one. Of tiles with equal text, a chunk sends the
+    first one's only; the others have null and are known to repeat."""
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
@@ -97,11 +107,14 @@ def _tile_rows(docs: DataFrame, known, often) -> DataFrame:
                 found = tiles(chunk)
                 some = possible(known.value, found.anchors)
                 meets, starts, strings, rows = (x[some] for x in found)
+                needed = possible(differing.value, meets)
                 common = np.isin(meets, often.value) if len(often.value) else np.zeros(len(meets), bool)
                 each = np.where(common, strings, 1)
                 at = np.repeat(np.cumsum(each) - each, each)
                 starts = np.repeat(starts, each) + np.arange(len(at)) - at
-                strings, rows, meets, common = np.where(common, 1, strings).repeat(each), rows.repeat(each), meets.repeat(each), common.repeat(each)
+                needed &= ~common
+                strings = np.where(common, 1, strings).repeat(each)
+                rows, meets, common, needed = (x.repeat(each) for x in (rows, meets, common, needed))
                 ends = starts + strings + LENGTH - 1
                 same = _text_hashes(chunk.data, starts, ends)
                 meets = np.where(common, same, meets)
@@ -113,7 +126,7 @@ def _tile_rows(docs: DataFrame, known, often) -> DataFrame:
                 leader = order[np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))] if len(order) else order
                 later = (docs_[order] != docs_[leader]) | (places[order] != places[leader])
                 meets = np.where(later, mix(same[order] + docs_[order].astype(np.uint64)), meets[order])
-                offsets = np.concatenate([[0], np.cumsum(np.where(later, 0, ends[order] - starts[order]))])
+                offsets = np.concatenate([[0], np.cumsum(np.where(later | ~needed[order], 0, ends[order] - starts[order]))])
                 take = np.repeat(starts[order] - offsets[:-1], np.diff(offsets)) + np.arange(offsets[-1])
                 texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(order), [
                     pa.array(~later).buffers()[1] if len(order) else None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(chunk.data[take])])
@@ -154,7 +167,9 @@ def _previous_factors(lot: pa.Table) -> pa.RecordBatch:
     leader = np.maximum.accumulate(np.where(new, np.arange(len(same)), 0))
     whole = ~sent | (docs != docs[leader]) | (starts != starts[leader])
     out = [(docs[whole], starts[whole], starts[whole] + strings[whole] + LENGTH - 1)]
-    left = np.flatnonzero(~whole)
+    # The first of each text may repeat in part where its key has other texts.
+    key = np.cumsum(np.concatenate([[True], meets[1:] != meets[:-1]])[:len(meets)]) - 1
+    left = np.flatnonzero(~whole & (np.bincount(key, new)[key] > 1))
     left = left[np.lexsort((starts[left], docs[left]))]
     if len(left) > 1:
         text = tile.take(pa.array(left)).cast(pa.large_binary())
@@ -188,7 +203,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     total = anchors.agg(F.sum("n")).first()[0] or 0
     sc = docs.sparkSession.sparkContext
     often = anchors.where(F.col("n") >= max(OFTEN, total // SHARE)).select("anchor").toArrow()["anchor"].to_numpy()
-    rows = _tile_rows(docs, bitmap(anchors, "anchor", 27), sc.broadcast(often.view(np.uint64)))
+    rows = _tile_rows(docs, bitmap(anchors, "anchor", 27), bitmap(anchors.where("differ"), "anchor", 27), sc.broadcast(often.view(np.uint64)))
 
     def factored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from logwarden.llm import (components, decontamination, jaccard, language, packing, queries, repeats, search,
+from logwarden.llm import (components, decontamination, filters, jaccard, language, packing, queries, repeats, search,
                            token_counts, toxicity, url_rules, warc)
 
 RANDOM = random.Random(5)
@@ -48,6 +48,19 @@ def test_first_copies_stay():
     assert repeats._previous_factors(lot).to_pylist() == [{"doc_id": 5, "start": 0, "end": 110}]
 
 
+def test_texts_of_copies_stay_behind(spark):
+    """Only tiles whose anchor has differing texts are sent with theirs."""
+    one, other = sentence(40), sentence(40)
+    rows = spark.createDataFrame([(k, x) for k, x in enumerate([one, one, one, other, other[:150] + "x" + other[150:]])], "doc_id long, text string")
+    anchors = {r.anchor: r.differ for r in repeats._repeated_anchors(rows.repartition(5)).collect()}
+    of = lambda text: {int(a) for a in repeats.tiles(next(repeats.chunks(pa.array([text])))).anchors.view(np.int64)}
+    assert of(one) <= anchors.keys() and not any(anchors[a] for a in of(one))
+    assert any(anchors.get(a) for a in of(other))
+    sent = repeats._tile_rows(rows.limit(3).repartition(3), *(filters.bitmap(repeats._repeated_anchors(rows).where(w), "anchor", 27) for w in ("true", "differ")),
+                              spark.sparkContext.broadcast(np.zeros(0, np.uint64)))
+    assert sent.agg(F.sum(F.length("tile"))).first()[0] == 0
+
+
 def test_near_duplicates(docs, texts, empty):
     sets = []
     for text in texts:
