@@ -38,23 +38,31 @@ def id_hash(ids: np.ndarray) -> np.ndarray:
     return mix(ids.astype(np.int64).view(np.uint64))
 
 
-def with_ids(rows: DataFrame, column: str, ids: DataFrame, bits: int = BITS) -> DataFrame:
-    """The rows whose integer id is in ``ids`` (one column of the same name,
-    distinct). A bitmap first drops most others, so that only about the rows
-    returned are shuffled."""
+def ids_bitmap(ids: DataFrame, column: str, bits: int = BITS) -> Broadcast:
+    """Broadcast the bitmap of a column of integer ids (nulls don't count)."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             h = id_hash(batch.column(0).to_numpy(zero_copy_only=False))
             yield pa.record_batch([pa.array(h.view(np.int64))], ["hash"])
 
-    known = bitmap(ids.select(F.col(column).cast("long")).where(F.col(column).isNotNull())
-                   .mapInArrow(hashed, "hash long"), "hash", bits)
+    return bitmap(ids.select(F.col(column).cast("long")).where(F.col(column).isNotNull())
+                  .mapInArrow(hashed, "hash long"), "hash", bits)
+
+
+def where_possible(rows: DataFrame, column: str, known: Broadcast, wanted: bool = True) -> DataFrame:
+    """The rows whose integer id may be in the bitmap, or all others."""
     at = rows.columns.index(column)
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = batch.column(at)
-            h = id_hash(values.fill_null(0).to_numpy(zero_copy_only=False))
-            yield batch.filter(pa.array(possible(known.value, h)))
+            h = id_hash(batch.column(at).fill_null(0).to_numpy(zero_copy_only=False))
+            yield batch.filter(pa.array(possible(known.value, h) == wanted))
 
-    return rows.mapInArrow(kept, rows.schema).join(ids, column, "left_semi")
+    return rows.mapInArrow(kept, rows.schema)
+
+
+def with_ids(rows: DataFrame, column: str, ids: DataFrame, bits: int = BITS) -> DataFrame:
+    """The rows whose integer id is in ``ids`` (one column of the same name,
+    distinct). A bitmap first drops most others, so that only about the rows
+    returned are shuffled."""
+    return where_possible(rows, column, ids_bitmap(ids, column, bits)).join(ids, column, "left_semi")

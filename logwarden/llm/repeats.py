@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logwarden.llm.filters import bitmap, possible
+from logwarden.llm.filters import bitmap, ids_bitmap, possible, where_possible
 from logwarden.llm.storage import small_batches, stored
 from logwarden.llm.textbytes import Chunk, chunks, mix, powers, window_hashes
 
@@ -234,10 +234,12 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     they are. A repeated row has the same place as the first and isn't later.
     """
     spans = repeated_spans(docs.select("doc_id", F.col(text).alias("text")))
-    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
+    spans = stored(spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("_spans")), "repeated-spans")
     names = [c for c in docs.columns if c not in ("kept", "n_bytes", "n_removed", "n_spans")]
-    both = docs.select(*names).join(stored(spans, "repeated-spans").withColumnRenamed("doc_id", "_id"),
-                                    F.col("doc_id") == F.col("_id"), "left").drop("_id")
+    # Texts without spans needn't move to be joined with them.
+    known, whole = ids_bitmap(spans, "doc_id"), docs.select(*names)
+    both = (where_possible(whole, "doc_id", known).join(spans.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), "left").drop("_id")
+            .union(where_possible(whole, "doc_id", known, False).withColumn("_spans", F.lit(None).cast(spans.schema["_spans"].dataType))))
     at = names.index(text)
     schema = docs.select(*names).withColumns({"kept": F.lit(None).cast("binary"), **dict.fromkeys(
         ("n_bytes", "n_removed", "n_spans"), F.lit(None).cast("long"))}).schema
