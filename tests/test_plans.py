@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from logwarden.operators.text_features import tfidf_long
 from logwarden.plans import icmp, tagged, web
 
 
@@ -37,3 +38,13 @@ def test_no_window_over_a_whole_event_table(spark, sf001):
     text = plan_text(tagged.detect_rule_alerts(spark, sf001))
     windows = re.findall(r"Window \[.*?\], \[(.*?)\], \[", text)
     assert windows and all(spec.strip() for spec in windows)
+
+
+def test_weights_move_documents_once(spark):
+    docs = spark.createDataFrame([(1, ["a", "b", "a"]), (2, ["b"])], "id long, terms array<string>")
+    vocabulary = spark.createDataFrame([("a", 0), ("b", 1)], "term string, rank int")
+    weights = tfidf_long(docs, "id", vocabulary, vocab_bound=2)
+    # Once for the weights and once, the same rows, for the document frequencies.
+    moved = re.findall(r"hashpartitioning\((id#[^)]*)\), (\w+)", plan_text(weights))
+    assert len(moved) == 2 and all("term" not in keys and why == "REPARTITION_BY_COL" for keys, why in moved)
+    assert {(r.id, r.term) for r in weights.collect()} == {(1, "a"), (1, "b"), (2, "b")}
