@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
+from logwarden.models import payload
 from logwarden.models.common import load_model, save_model
 from logwarden.models.flood import fit_flood_model, predict_flood
 from logwarden.models.web import vote_expression
@@ -147,3 +148,11 @@ def test_a_vocabulary_without_limit_comes_from_a_bounded_sample(spark):
     docs = spark.range(4000).selectExpr("concat('term', id) AS text")
     terms = [len(tf.fit_tfidf(docs, tf.word_term_stages("text", 1), None, vocabulary_rows=n).stages[-3].vocabulary) for n in (4000, 1000)]
     assert terms[0] == 4000 and 850 < terms[1] < 1150
+
+
+def test_tree_training_is_spread_by_its_binned_size(spark):
+    rows = spark.range(1000).selectExpr("cast(id as string) query", "1 label").coalesce(1)
+    assert payload.spread_for_trees(rows, 100).rdd.getNumPartitions() == 1
+    # 1000 rows of 100 terms take 400 KB in bins.
+    sizes = payload.spread_for_trees(rows, 100, 20_000).rdd.mapPartitions(lambda x: [sum(1 for _ in x)]).collect()
+    assert len(sizes) == 20 and sum(sizes) == 1000 and max(sizes) <= 60
