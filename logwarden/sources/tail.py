@@ -49,6 +49,12 @@ def _ranges(files: DataFrame, positions: DataFrame) -> DataFrame:
             .select("type", "path", "lines", "done", "start", F.least("length", F.col("start") + RANGE_BYTES).alias("end")))
 
 
+def _shared_out(ranges: DataFrame) -> DataFrame:
+    """A row only names the bytes to read. So the number of tasks is set here:
+    by the rows' own size, adaptive execution would put all of them in one."""
+    return ranges.repartition(4 * ranges.sparkSession.sparkContext.defaultParallelism)
+
+
 def _line_feeds(ranges: DataFrame) -> DataFrame:
     """Add feeds, the number of line feeds in each range, and stop, the place after the last one."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,7 +67,7 @@ def _line_feeds(ranges: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(feeds, pa.int64()), pa.array(stops, pa.int64())],
                                              [*batch.schema.names, "feeds", "stop"])
 
-    return ranges.repartition("path", "start").mapInArrow(
+    return _shared_out(ranges).mapInArrow(
         counted, "type string, path string, lines long, done long, start long, end long, feeds long, stop long")
 
 
@@ -81,7 +87,7 @@ def _finished_lines(ranges: DataFrame) -> DataFrame:
                                        pa.array(range(row["first"] + a + 1, row["first"] + a + len(part) + 1), pa.int64()), pa.array(part, pa.string())],
                                       ["type", "path", "line_no", "line"])
 
-    return placed.repartition("path", "begin").mapInArrow(split, "type string, path string, line_no long, line string")
+    return _shared_out(placed).mapInArrow(split, "type string, path string, line_no long, line string")
 
 
 def tail_logs(spark: SparkSession, folders: dict[str, str], out_dir: str, checkpoint: str) -> int:

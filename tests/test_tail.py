@@ -43,3 +43,13 @@ def test_a_repeated_run_replaces_its_lines(spark, scratch, tmp_path, monkeypatch
     monkeypatch.undo()
     assert tail.read_positions(spark, f"{scratch}/ckpt").collect() == before
     assert sorted((r.line_no, r.line) for r in spark.read.parquet(f"{scratch}/out").collect()) == [(1, "one"), (2, "two"), (3, "three")]
+
+
+def test_tasks_share_the_ranges(spark, scratch, tmp_path, monkeypatch):
+    """A range is a short row, however many bytes it stands for."""
+    monkeypatch.setattr(tail, "RANGE_BYTES", 100)
+    (tmp_path / "a.log").write_text("a line made up for the test\n" * 200)
+    files = spark.createDataFrame([("web", f"{tmp_path}/a.log", 5600)], "type string, path string, length long")
+    fed = tail._line_feeds(tail._ranges(files, tail.read_positions(spark, f"{scratch}/none")))
+    sizes = fed.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert sum(sizes) == 56 and max(sizes) < 20
