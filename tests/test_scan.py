@@ -1,12 +1,13 @@
 """Bucketed streak and running-count scans against a direct Python scan."""
 
 import random
+import re
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from logwarden.functions.timefmt import utc_floor
-from logwarden.operators.scan import keyed_running_count, keyed_streak
+from logwarden.operators.scan import keyed_running_count, keyed_streak, running_max_before
 
 
 def brute_streak(rows):
@@ -57,3 +58,17 @@ def test_running_count_is_position(spark):
         by_key.setdefault(r[1], []).append(r[0])
     expected = {rid: i + 1 for rids in by_key.values() for i, rid in enumerate(rids)}
     assert {r["rid"]: r["count"] for r in got.collect()} == expected
+
+
+def test_running_max_with_a_bucket_for_each_row(spark):
+    """The buckets' maxima are shared out to tasks too."""
+    rows = spark.range(0, 4000, 1, 8).select("id", ((F.col("id") * 7919) % 4001).alias("v"))
+    found = running_max_before(rows, ["id"], F.col("id") * 1000, "v", "most")
+    most, expected = None, {}
+    for k in range(4000):
+        expected[k] = most
+        most = max(most or 0, k * 7919 % 4001)
+    assert {r.id: r.most for r in found.collect()} == expected
+    # No window over all buckets; the one over all ranges has a row for each.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert re.findall(r"\], \[_range#\d+ ASC", plan) and not re.findall(r" AS \w+#\d+L?\], \[_bkt#\d+L? ASC", plan)
