@@ -9,6 +9,7 @@ from logwarden.functions.timefmt import utc_floor
 from logwarden.operators import web
 from logwarden.operators.enrich import small_side, technique_id
 from logwarden.operators.scan import running_max_before
+from logwarden.sources.sinks import kept
 from logwarden.sources.tables import read_table
 
 
@@ -105,6 +106,8 @@ def changed_labels(events: DataFrame) -> DataFrame:
 def correct_live_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Corrections to the live brute-force labels once late records are in."""
     events = web.parse_access_strict(read_table(spark, base_dir, "web_access"), keep=("shipped_at",))
+    # The scans read the events several times; they are parsed once.
+    events = kept(events.select("record_id", "ip", "ts", "shipped_at", "status", "referrer", "url"), "access-events")
     return changed_labels(events).select("record_id", "ip", "ts", "live_count", "final_count", "live_label", "final_label")
 
 

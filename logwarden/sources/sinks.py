@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.functions.timefmt import utc_date
+from logwarden.session import new_run_dir
 
 
 def write_alerts(alerts: DataFrame, path: str, time_col: str = "received_at",
@@ -33,3 +34,11 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 def write_by_topic(records: DataFrame, path: str, mode: str = "append") -> None:
     """One folder per topic (``topic=<name>``)."""
     records.write.mode(mode).partitionBy("topic").parquet(path)
+
+
+def kept(df: DataFrame, name: str) -> DataFrame:
+    """Write rows that a job reads several times once, below the shared root,
+    and go on from the files: compressed, and only the columns that are asked for."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
