@@ -48,3 +48,17 @@ def test_weights_move_documents_once(spark):
     moved = re.findall(r"hashpartitioning\((id#[^)]*)\), (\w+)", plan_text(weights))
     assert len(moved) == 2 and all("term" not in keys and why == "REPARTITION_BY_COL" for keys, why in moved)
     assert {(r.id, r.term) for r in weights.collect()} == {(1, "a"), (1, "b"), (2, "b")}
+
+
+def test_weights_sort_no_terms(spark):
+    """Documents stay whole until their weights are known."""
+    docs = spark.createDataFrame([(1, ["a", "b", "a"]), (2, ["b"]), (2, ["b", "c"])], "id long, terms array<string>")
+    vocabulary = spark.createDataFrame([("a", 0), ("b", 1)], "term string, rank int")
+    weights = tfidf_long(docs, "id", vocabulary, vocab_bound=2)
+    assert "Window" not in plan_text(weights)
+    assert {(r.id, r.term) for r in weights.collect()} == {(1, "a"), (1, "b"), (2, "b")}
+
+
+def test_label_corrections_parse_once(spark, sf001):
+    assert "RLIKE" in plan_text(web.late_event_policy(spark, sf001))
+    assert "RLIKE" not in plan_text(web.correct_live_labels(spark, sf001))
