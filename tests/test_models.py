@@ -156,3 +156,10 @@ def test_tree_training_is_spread_by_its_binned_size(spark):
     # 1000 rows of 100 terms take 400 KB in bins.
     sizes = payload.spread_for_trees(rows, 100, 20_000).rdd.mapPartitions(lambda x: [sum(1 for _ in x)]).collect()
     assert len(sizes) == 20 and sum(sizes) == 1000 and max(sizes) <= 60
+
+
+def test_few_partitions_for_the_scripting_model(spark):
+    """Each of them sends a coefficient for every term in every step."""
+    rows = spark.range(0, 1000, 1, 16)
+    assert payload.gathered(rows, 1000).rdd.getNumPartitions() == 1
+    assert payload.gathered(rows, 1000, 300).rdd.getNumPartitions() == 4
