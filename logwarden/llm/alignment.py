@@ -28,7 +28,7 @@ from logwarden.llm.storage import small_batches, stored
 LANE, TRIES = 128, 16
 # Text aligned at once.
 HELD_BYTES = 1 << 20
-# A worker drops its cache beyond so many words, and keeps none longer than this.
+# A worker starts a new cache after so many words, keeping those of the last one that come up again, and none longer than this.
 CACHED, CACHED_CHARS = 1 << 18, 64
 # Link counts that every worker holds: 24 MB at most. Rarer links are joined.
 FREQUENT = 1 << 20
@@ -69,6 +69,7 @@ class Encoder:
             bytes([int(self.second.id_to_piece(i)[3:5], 16)]) if self.second.is_byte(i)
             else self.second.id_to_piece(i).replace("▁", " ").encode() for i in range(self.second.get_piece_size())])
         self.known: dict[str, tuple[bytes, bytes]] = {}
+        self.older: dict[str, tuple[bytes, bytes]] = {}
 
     def _encode(self, parts: list[str]) -> Iterator[tuple[bytes, bytes] | None]:
         for part, b in zip(parts, self.second.encode(parts) if parts else (), strict=True):
@@ -76,18 +77,24 @@ class Encoder:
             same = self.a.text(a) == self.b.text(b) == b" " + part.encode()
             yield (struct.pack(f"<{len(a)}i", *a), struct.pack(f"<{len(b)}i", *b)) if same else None
 
+    def _new(self, parts: list[str]) -> list[str]:
+        """The distinct parts that neither cache has."""
+        missing = [p for p in set(parts) if p not in self.known]
+        self.known.update((p, self.older[p]) for p in missing if p in self.older)
+        return [p for p in missing if p not in self.older]
+
     def __call__(self, text: str) -> tuple[bytes, bytes] | None:
         """None where either token sequence doesn't spell the text."""
         if not text:
             return None
         if len(self.known) > CACHED:
-            self.known.clear()
+            self.known, self.older = {}, self.known
         known, fresh = self.known, {}
         parts = text.split(" ")
-        new = [p for p in set(parts) if p not in known]
+        new = self._new(parts)
         if any(p.strip() != p or not p for p in new):
             parts = _APART.split(text)
-            new = [p for p in set(parts) if p not in known]
+            new = self._new(parts)
         for part, ids in zip(new, self._encode(new), strict=True):
             fresh[part] = ids
             if ids is None:

@@ -84,3 +84,16 @@ def test_alignment(spark, texts, files, frequent, monkeypatch):
 def test_no_documents(spark, files):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert alignment.rate_links(alignment.align_tokens(empty, *files)).isEmpty()
+
+
+def test_frequent_words_stay_cached(files, monkeypatch):
+    """A worker that starts a new cache doesn't encode the words in use again."""
+    monkeypatch.setattr(alignment, "CACHED", 20)
+    encode, seen = alignment.Encoder(*files), Counter()
+    library = encode._encode
+    monkeypatch.setattr(encode, "_encode", lambda parts: seen.update(parts) or library(parts))
+    fresh = alignment.Encoder(*files)
+    for k in range(40):
+        text = f"often seen w{k}a w{k}b w{k}c"
+        assert encode(text) == fresh(text)
+    assert seen["often"] == seen["seen"] == 1 and len(encode.known) + len(encode.older) < 60
